@@ -53,3 +53,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_with_tasks(*modules) -> None:
+    """Serialise these modules' functions by value into the tasks that call them.
+
+    Python workers then need no installed copy of the package: the code that a
+    ``mapInPandas`` or pandas UDF runs travels with the task.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        try:
+            cloudpickle.register_pickle_by_value(module)
+        except ValueError:
+            pass
