@@ -32,7 +32,8 @@ QUALITY_RULES = [
 ]
 
 
-def _is_clean():
+def is_clean_line():
+    """True for a line that counts as a completed sale to a known customer."""
     return (
         F.col("CustomerID").isNotNull()
         & (F.col("Quantity") > 0)
@@ -48,7 +49,7 @@ def clean_transactions(lines: DataFrame) -> DataFrame:
     A line needs a customer, a positive quantity and price, and an invoice
     number that is present and not a cancellation (prefix C or c).
     """
-    return lines.where(_is_clean()).select(*STAGING_COLUMNS)
+    return lines.where(is_clean_line()).select(*STAGING_COLUMNS)
 
 
 def reject_reason():

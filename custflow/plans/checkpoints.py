@@ -1,43 +1,21 @@
-"""Small append-only ledgers kept as Parquet folders in the warehouse.
+"""Stage log of restartable jobs, kept as a ledger beside the database's tables.
 
-They live at fixed paths beside the database's tables, so a restarted job in
-a new process (even with an in-memory catalog) still finds them: the stage log
-of restartable jobs and the load log of incremental warehouse updates.
+It lives at a fixed path, so a restarted job in a new process (even with an
+in-memory catalog) still finds which stages finished and which table versions
+they wrote.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from custflow.sources.ledger import append_ledger, ledger_path, read_ledger
 from custflow.sources.tables import create_database, location_of, qualified
 
 
-def ledger_path(spark: SparkSession, database: str, name: str) -> str:
-    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{root}/{database}.db/_{name}"
-
-
-def read_ledger(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
-            return spark.createDataFrame([], schema)
-        raise
-
-
-def append_ledger(spark: SparkSession, path: str, rows: list[tuple], schema: str) -> None:
-    """Add rows as one new file set under the ledger folder (never rewrites earlier entries)."""
-    part = f"{path}/entry={time.time_ns()}_{uuid.uuid4().hex[:8]}"
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists").parquet(part)
-
-
 class StageLog:
     """Finished stages of one run of a job, with the table versions each stage wrote.
 

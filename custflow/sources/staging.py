@@ -42,6 +42,7 @@ def load_staging(spark: SparkSession, path: str, fmt: str = "parquet") -> tuple[
     raw = (
         spark.read.option("header", True).option("mode", "PERMISSIVE")
         .option("nullValue", "").option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .schema(text_schema).csv(path)
     )
     casts, bad = [], []
