@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custflow.session import ship_with_tasks
+from custflow.session import right_sized, ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
 
@@ -49,37 +49,53 @@ def _batch_sums(beta: np.ndarray, scale: np.ndarray, batch: pd.DataFrame, with_h
 
 
 def _totals(data: DataFrame, betas: list[np.ndarray], scale: np.ndarray, with_hessian: bool) -> list[np.ndarray]:
-    """Sum the per-batch vectors of every candidate ``beta`` in one job."""
+    """Sum the per-batch vectors of every candidate ``beta`` in one job.
+
+    Each Arrow batch yields one row holding its partial sums; the rows (one
+    per batch, independent of the number of customers) are added up on the
+    driver.
+    """
     def reduce(batches):
         for batch in batches:
-            for k, beta in enumerate(betas):
-                vec = _batch_sums(beta, scale, batch, with_hessian)
-                yield pd.DataFrame({"k": k, "i": np.arange(len(vec)), "v": vec})
+            vec = np.concatenate([_batch_sums(beta, scale, batch, with_hessian) for beta in betas])
+            yield pd.DataFrame({"v": [vec.tolist()]})
 
-    rows = (data.mapInPandas(reduce, "k int, i int, v double")
-            .groupBy("k", "i").agg(F.sum("v").alias("v")).collect())
     width = 1 + (len(scale) + 1 + (len(scale) + 1) ** 2 if with_hessian else 0)
-    out = [np.zeros(width) for _ in betas]
-    for r in rows:
-        out[r["k"]][r["i"]] = r["v"]
-    return out
+    total = np.zeros(width * len(betas))
+    for r in data.mapInPandas(reduce, "v array<double>").collect():
+        total += np.asarray(r["v"])
+    return [total[k * width:(k + 1) * width] for k in range(len(betas))]
+
+
+# Step lengths tried per job. Longer steps help in the exponential-tailed phase
+# of nearly separable data, where plain Newton steps grow only linearly.
+_STEPS = (16.0, 4.0, 2.0, 1.0, 0.5, 0.25)
 
 
 def fit_logistic(df: DataFrame, features: str = "features", label: str = "label", penalty: float = 1.0,
-                 max_iter: int = 100, tol: float = 1e-12) -> LogisticFit:
-    """Minimise sum of log-loss + penalty/2 * ||w||^2 over intercept and weights."""
-    data = df.select(vector_to_array(features).alias("x"), F.col(label).cast("double").alias("y")).persist()
+                 max_iter: int = 100, tol: float = 1e-16) -> LogisticFit:
+    """Minimise sum of log-loss + penalty/2 * ||w||^2 over intercept and weights.
+
+    Damped Newton: each job evaluates the objective, gradient and Hessian at
+    several step lengths along the Newton direction; of the steps that pass the
+    sufficient-decrease test the one with the lowest objective is taken.
+    """
+    data = df.select(vector_to_array(features).alias("x"), F.col(label).cast("double").alias("y"))
+    stats = data.select(F.count(F.lit(1)).alias("n"), F.sum("y").alias("pos"),
+                        F.max(F.size("x")).alias("d")).first()
+    if not stats["n"]:
+        raise ValueError("no training rows")
+    data = right_sized(data, stats["n"]).persist()
     try:
-        first = data.select(F.col("x")).first()
-        if first is None:
-            raise ValueError("no training rows")
-        d = len(first["x"])
+        d = int(stats["d"])
         col_max = data.select(*[F.max(F.abs(F.col("x")[j])).alias(f"m{j}") for j in range(d)]).first()
         scale = np.array([col_max[f"m{j}"] or 1.0 for j in range(d)], dtype=float)
         scale[scale == 0] = 1.0
         # Penalty on scaled weights w' = w * scale: (penalty/2) * sum (w'_j / scale_j)^2.
         reg = np.concatenate([[0.0], penalty / scale ** 2])
+        rate = min(max(stats["pos"] / stats["n"], 1e-6), 1 - 1e-6)
         beta = np.zeros(d + 1)
+        beta[0] = np.log(rate / (1 - rate))
 
         def objective(vec, b):
             return vec[0] + 0.5 * float(np.sum(reg * b * b))
@@ -95,15 +111,19 @@ def fit_logistic(df: DataFrame, features: str = "features", label: str = "label"
             decrement = float(-grad @ step)
             if decrement / 2.0 <= tol * max(1.0, abs(f)):
                 break
-            t = 1.0
+            steps = _STEPS
             while True:
-                cand = beta + t * step
-                (ctot,) = _totals(data, [cand], scale, True)
-                cf = objective(ctot, cand)
-                if cf <= f - 1e-4 * t * decrement or t < 1e-10:
+                cands = [beta + t * step for t in steps]
+                tots = _totals(data, cands, scale, True)
+                vals = [objective(v, c) for v, c in zip(tots, cands)]
+                ok = [k for k, (t, fv) in enumerate(zip(steps, vals)) if fv <= f - 1e-4 * t * decrement]
+                if ok or steps[-1] < 1e-12:
+                    k = min(ok, key=lambda i: vals[i]) if ok else int(np.argmin(vals))
                     break
-                t *= 0.5
-            beta, tot, f = cand, ctot, cf
+                steps = tuple(t * 0.05 for t in steps)
+            if not ok and vals[k] >= f:
+                break
+            beta, tot, f = cands[k], tots[k], vals[k]
         weights = beta[1:] / scale
         return LogisticFit(float(beta[0]), weights, f, it, gnorm)
     finally:

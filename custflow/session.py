@@ -7,10 +7,14 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "custflow") -> SparkSession:
+def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "custflow",
+                  warehouse_dir: str | None = None) -> SparkSession:
     """A local session for development and tests: AQE on, UI off, UTC clock."""
+    builder = SparkSession.builder
+    if warehouse_dir:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -18,6 +22,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -68,3 +73,20 @@ def ship_with_tasks(*modules) -> None:
             cloudpickle.register_pickle_by_value(module)
         except ValueError:
             pass
+
+
+def right_sized(df: DataFrame, rows: int, rows_per_partition: int = 100_000) -> DataFrame:
+    """Repartition a frame that is scanned many times to about ``rows_per_partition`` rows per task.
+
+    Iterative fits scan the same rows once per step; tiny inputs then run as
+    one task and large ones stay spread over the cluster (up to four tasks per
+    core).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    target = max(1, min(cores * 4, -(-rows // rows_per_partition)))
+    current = df.rdd.getNumPartitions()
+    if target < current:
+        return df.coalesce(target)
+    if target > current:
+        return df.repartition(target)
+    return df

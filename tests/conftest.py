@@ -5,6 +5,7 @@ from __future__ import annotations
 import decimal
 import math
 import os
+import tempfile
 
 import duckdb
 import pytest
@@ -16,7 +17,9 @@ PROJECT_TABLES = ["invoice_lines", "feature_snapshot", "clv_snapshot", "churn_sn
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, shuffle_partitions=8, app="custflow-tests")
+    scratch = tempfile.mkdtemp(prefix="custflow-tests-")
+    session = local_session(cores=8, shuffle_partitions=8, app="custflow-tests",
+                            warehouse_dir=os.path.join(scratch, "warehouse"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
