@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from custflow.operators.logistic import fit_logistic
 from custflow.operators.ranking import add_global_rank
+from custflow.operators.features import CUSTOMER_FEATURES_CTE_SQL
 from custflow.schemas import CHURN_NUMERIC_FEATURES
 
 MISSING_COUNTRY = "0"
@@ -178,3 +179,91 @@ def classification_report(scored: DataFrame, threshold: float = 0.5, label: str
     rows.append(("weighted avg", *(ratio(sum(stats[c][i] * stats[c][3] for c in (0, 1)), total)
                                    for i in range(3)), total))
     return spark.createDataFrame(rows, "label string, precision double, recall double, f1 double, support bigint")
+
+
+# DuckDB statements of the expected results, over views of the input tables.
+_NUMS = ", ".join(f"CAST(coalesce(f.{c}, 0) AS DOUBLE) AS {c}" for c in CHURN_NUMERIC_FEATURES)
+
+CHURN_CTE_SQL = CUSTOMER_FEATURES_CTE_SQL + """,
+labels AS (
+  SELECT customer_id,
+    CAST(coalesce(date_diff('day', max(invoice_date), (SELECT max(invoice_date) FROM fact)) > 60, false) AS INTEGER) AS churn_label
+  FROM fact GROUP BY customer_id
+),
+dataset AS (
+  SELECT f.customer_id, """ + _NUMS + """, coalesce(f.country, '0') AS country, l.churn_label
+  FROM features f JOIN labels l ON f.customer_id = l.customer_id
+),
+counts AS (SELECT churn_label, count(*) AS n_c FROM dataset GROUP BY churn_label),
+tot AS (SELECT sum(n_c) AS n, CAST(ceil(0.2 * sum(n_c)) AS BIGINT) AS t FROM counts),
+base AS (SELECT c.churn_label, (tot.t * c.n_c) // tot.n AS b, (tot.t * c.n_c) % tot.n AS rem FROM counts c, tot),
+quota AS (
+  SELECT churn_label, b + CASE WHEN row_number() OVER (ORDER BY rem DESC, churn_label)
+                                   <= (SELECT t FROM tot) - (SELECT sum(b) FROM base) THEN 1 ELSE 0 END AS k
+  FROM base
+),
+split AS (
+  SELECT d.customer_id, d.churn_label,
+    row_number() OVER (PARTITION BY d.churn_label ORDER BY md5('42:' || CAST(d.customer_id AS VARCHAR)), d.customer_id)
+      <= q.k AS is_test
+  FROM dataset d JOIN quota q ON d.churn_label = q.churn_label
+),
+w AS (SELECT feature, level, max(weight) AS weight FROM churn_weights WHERE run_id = 202 GROUP BY feature, level),
+ws AS (
+  SELECT coalesce(max(weight) FILTER (WHERE feature = 'intercept'), 0) AS w_intercept, """ + ", ".join(
+    f"coalesce(max(weight) FILTER (WHERE feature = '{c}'), 0) AS w_{c}" for c in CHURN_NUMERIC_FEATURES) + """
+  FROM w
+),
+scored AS (
+  SELECT d.customer_id, d.churn_label,
+    1.0 / (1.0 + exp(-(ws.w_intercept + """ + " + ".join(f"ws.w_{c} * d.{c}" for c in CHURN_NUMERIC_FEATURES) + """
+                       + coalesce(cw.weight, 0.0)))) AS churn_prob
+  FROM dataset d CROSS JOIN ws LEFT JOIN w cw ON cw.feature = 'country' AND cw.level = d.country
+),
+test_scores AS (SELECT s.* FROM scored s JOIN split p ON s.customer_id = p.customer_id WHERE p.is_test),
+cells AS (
+  SELECT count(*) FILTER (WHERE churn_label = 1 AND churn_prob >= 0.5) AS tp,
+         count(*) FILTER (WHERE churn_label = 0 AND churn_prob >= 0.5) AS fp,
+         count(*) FILTER (WHERE churn_label = 0 AND churn_prob < 0.5) AS tn,
+         count(*) FILTER (WHERE churn_label = 1 AND churn_prob < 0.5) AS fn
+  FROM test_scores
+),
+per_class AS (
+  SELECT '0' AS label,
+    CASE WHEN tn + fn = 0 THEN 0 ELSE tn / (tn + fn) END AS precision,
+    CASE WHEN tn + fp = 0 THEN 0 ELSE tn / (tn + fp) END AS recall, tn + fp AS support FROM cells
+  UNION ALL
+  SELECT '1', CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END,
+    CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END, tp + fn FROM cells
+),
+with_f1 AS (
+  SELECT label, CAST(precision AS DOUBLE) AS precision, CAST(recall AS DOUBLE) AS recall,
+    CAST(CASE WHEN precision + recall = 0 THEN 0 ELSE 2 * precision * recall / (precision + recall) END AS DOUBLE) AS f1,
+    CAST(support AS BIGINT) AS support
+  FROM per_class
+)"""
+
+CHURN_DATASET_SQL = "WITH " + CHURN_CTE_SQL + " SELECT * FROM dataset"
+STRATIFIED_SPLIT_SQL = "WITH " + CHURN_CTE_SQL + " SELECT * FROM split"
+SCORE_CHURN_SQL = "WITH " + CHURN_CTE_SQL + " SELECT * FROM scored"
+ROC_AUC_SQL = "WITH " + CHURN_CTE_SQL + """,
+ranked AS (
+  SELECT churn_label,
+    rank() OVER (ORDER BY churn_prob) + (count(*) OVER (PARTITION BY churn_prob) - 1) / 2.0 AS mid
+  FROM test_scores
+)
+SELECT CAST((sum(mid) FILTER (WHERE churn_label = 1)
+        - count(*) FILTER (WHERE churn_label = 1) * (count(*) FILTER (WHERE churn_label = 1) + 1) / 2.0)
+       / (count(*) FILTER (WHERE churn_label = 1) * count(*) FILTER (WHERE churn_label = 0)) AS DOUBLE) AS auc
+FROM ranked
+"""
+CLASSIFICATION_REPORT_SQL = "WITH " + CHURN_CTE_SQL + """
+SELECT * FROM with_f1
+UNION ALL
+SELECT 'accuracy', NULL, NULL, CAST((tp + tn) / (tp + tn + fp + fn) AS DOUBLE), CAST(tp + tn + fp + fn AS BIGINT) FROM cells
+UNION ALL
+SELECT 'macro avg', avg(precision), avg(recall), avg(f1), (SELECT CAST(tp + tn + fp + fn AS BIGINT) FROM cells) FROM with_f1
+UNION ALL
+SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+  sum(f1 * support) / sum(support), CAST(sum(support) AS BIGINT) FROM with_f1
+"""

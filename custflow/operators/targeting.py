@@ -41,3 +41,30 @@ def action_summary(targets: DataFrame) -> DataFrame:
         F.sum("CLV_12m").cast("double").alias("total_clv_12m"),
         F.avg("Churn_Prob").cast("double").alias("mean_churn_prob"),
     )
+
+
+# DuckDB statements of the expected results, over views of the stored marts.
+TARGETS_CTE_SQL = """
+q AS (
+  SELECT customer_id, CASE WHEN isnan(clv_12m) THEN NULL ELSE clv_12m END AS clv_12m,
+    CAST(ntile(5) OVER (ORDER BY CASE WHEN isnan(clv_12m) THEN NULL ELSE clv_12m END ASC NULLS FIRST,
+                        customer_id) AS INTEGER) AS clv_quintile
+  FROM clv_snapshot
+),
+targets AS (
+  SELECT f.customer_id AS CustomerID, f.country AS Country, f.segment AS Segment, q.clv_12m AS CLV_12m,
+    c.churn_prob AS Churn_Prob,
+    CASE WHEN q.clv_quintile = 5 AND c.churn_prob >= 0.6 THEN 'URGENT retention outreach'
+         WHEN q.clv_quintile = 5 AND c.churn_prob < 0.6 THEN 'Loyalty / VIP rewards'
+         WHEN q.clv_quintile < 5 AND c.churn_prob >= 0.6 THEN 'Low-cost winback'
+         ELSE 'Onboarding / nurture' END AS Recommended_Action
+  FROM feature_snapshot f JOIN q ON f.customer_id = q.customer_id JOIN churn_snapshot c ON c.customer_id = f.customer_id
+)"""
+
+CLV_QUINTILES_SQL = "WITH " + TARGETS_CTE_SQL + " SELECT * FROM q"
+RETENTION_TARGETS_SQL = "WITH " + TARGETS_CTE_SQL + " SELECT * FROM targets"
+ACTION_SUMMARY_SQL = "WITH " + TARGETS_CTE_SQL + """
+SELECT Recommended_Action, CAST(count(*) AS BIGINT) AS customers, CAST(sum(CLV_12m) AS DOUBLE) AS total_clv_12m,
+  CAST(avg(Churn_Prob) AS DOUBLE) AS mean_churn_prob
+FROM targets GROUP BY Recommended_Action
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from custflow.functions.special import hyp2f1
 from custflow.operators.ranking import exact_quantiles
+from custflow.operators.rfm import FACT_LINES_CTE_SQL as _FACT_SQL
 from custflow.schemas import MONEY_SUM
 
 SUMMARY_COLUMNS = ["customer_id", "frequency", "recency", "T", "monetary_value"]
@@ -220,3 +221,67 @@ def spend_model_if_enough(summary: DataFrame, model: SpendModel | None,
     if model is None:
         return None
     return model if repeat_buyers(summary).count() >= min_customers else None
+
+
+# DuckDB statements of the expected results, over views of the input tables.
+
+
+SUMMARY_CTE_SQL = _FACT_SQL + """,
+ov AS (
+  SELECT customer_id, invoice_no, invoice_date, CAST(sum(sales) AS DECIMAL(24,4)) AS order_value
+  FROM fact
+  WHERE sales > 0 AND customer_id IS NOT NULL AND invoice_no IS NOT NULL AND invoice_date IS NOT NULL
+  GROUP BY customer_id, invoice_no, invoice_date
+),
+days AS (SELECT customer_id, invoice_date, sum(order_value) AS v FROM ov GROUP BY customer_id, invoice_date),
+per AS (
+  SELECT customer_id, count(*) AS n, min(invoice_date) AS first_day, max(invoice_date) AS last_day,
+         sum(v) AS total, arg_min(v, invoice_date) AS first_value
+  FROM days GROUP BY customer_id
+),
+summary AS (
+  SELECT customer_id, CAST(n - 1 AS BIGINT) AS frequency,
+    CAST(date_diff('day', first_day, last_day) AS INTEGER) AS recency,
+    CAST(date_diff('day', first_day, (SELECT max(invoice_date) FROM ov)) AS INTEGER) AS T,
+    CASE WHEN n > 1 THEN CAST(total - first_value AS DOUBLE) / CAST(n - 1 AS DOUBLE) ELSE 0.0 END AS monetary_value
+  FROM per
+),
+valid AS (SELECT * FROM summary WHERE T > 0 AND recency >= 0 AND recency <= T),
+step1 AS (SELECT * FROM valid WHERE frequency <= (SELECT quantile_cont(frequency, 0.995) FROM valid)),
+trimmed AS (SELECT * FROM step1 WHERE monetary_value <= (SELECT quantile_cont(monetary_value, 0.995) FROM step1)),
+repeaters AS (SELECT * FROM trimmed WHERE frequency > 0 AND monetary_value > 0)"""
+
+ORDER_VALUES_SQL = "WITH " + SUMMARY_CTE_SQL + " SELECT * FROM ov"
+PURCHASE_SUMMARY_SQL = "WITH " + SUMMARY_CTE_SQL + " SELECT * FROM summary"
+VALID_SUMMARY_SQL = "WITH " + SUMMARY_CTE_SQL + " SELECT * FROM valid"
+TRIM_OUTLIERS_SQL = "WITH " + SUMMARY_CTE_SQL + " SELECT * FROM trimmed"
+REPEAT_BUYERS_SQL = "WITH " + SUMMARY_CTE_SQL + " SELECT * FROM repeaters"
+
+SUMMARY_DIAGNOSTICS_SQL = "WITH " + SUMMARY_CTE_SQL + ", stats AS (" + " UNION ALL ".join(
+    f"""SELECT '{stat}' AS statistic, '{col}' AS column_name, CAST({expr} AS DOUBLE) AS value FROM trimmed"""
+    for col in ("frequency", "recency", "T", "monetary_value")
+    for stat, expr in (
+        ("count", f"count({col})"), ("mean", f"avg({col})"), ("std", f"stddev_samp({col})"),
+        ("min", f"min({col})"), ("25%", f"quantile_cont({col}, 0.25)"), ("50%", f"quantile_cont({col}, 0.5)"),
+        ("75%", f"quantile_cont({col}, 0.75)"), ("max", f"max({col})"),
+    )
+) + """
+  UNION ALL SELECT 'rows', NULL, CAST(count(*) AS DOUBLE) FROM trimmed
+  UNION ALL SELECT 'T_zero', NULL, CAST(count(*) FILTER (WHERE T = 0) AS DOUBLE) FROM trimmed
+  UNION ALL SELECT 'T_below_recency', NULL, CAST(count(*) FILTER (WHERE T < recency) AS DOUBLE) FROM trimmed
+) SELECT * FROM stats"""
+
+EXPECTED_ORDER_VALUE_SQL = "WITH " + SUMMARY_CTE_SQL + """,
+params AS (SELECT p, q, v FROM value_params WHERE run_id = 104),
+use_model AS (
+  SELECT (SELECT count(*) FROM repeaters) >= 50
+     AND (SELECT p IS NOT NULL AND q IS NOT NULL AND v IS NOT NULL FROM params) AS ok
+)
+SELECT t.*,
+  CASE WHEN (SELECT ok FROM use_model) THEN
+    CASE WHEN p * greatest(CAST(t.frequency AS DOUBLE), 0.0) + q - 1.0 = 0 THEN NULL
+         ELSE p * (v + greatest(CAST(t.frequency AS DOUBLE), 0.0) * greatest(t.monetary_value, 0.000001))
+              / (p * greatest(CAST(t.frequency AS DOUBLE), 0.0) + q - 1.0) END
+  ELSE t.monetary_value END AS predicted_avg_value
+FROM trimmed t, params
+"""

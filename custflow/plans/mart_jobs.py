@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custflow.operators.features import behaviour_features, churn_labels
-from custflow.operators.rfm import as_of_value, customer_rfm
+from custflow.operators.features import CUSTOMER_FEATURES_CTE_SQL, behaviour_features, churn_labels
+from custflow.operators.rfm import FACT_LINES_CTE_SQL, as_of_value, customer_rfm
 from custflow.plans.common import fact_from_dir
 from custflow.schemas import BEHAVIOUR_COLUMNS, FEATURE_SCHEMA, RFM_COLUMNS
 from custflow.sources import tables
@@ -115,3 +115,60 @@ SELECT customer_id, invoice_date, invoice_no, sales
 FROM fact_transactions
 WHERE customer_id IS NOT NULL AND invoice_no IS NOT NULL AND invoice_date IS NOT NULL AND sales > 0
 """
+
+
+# DuckDB statements of the expected results, over views of the input tables.
+_MART_COLUMNS = ", ".join(f"CAST(t.{f.name} AS {f.dataType.simpleString().upper()}) AS {f.name}"
+                          for f in FEATURE_SCHEMA.fields)
+
+_REFRESH_CTE = CUSTOMER_FEATURES_CTE_SQL + """,
+snap AS (SELECT """ + _MART_COLUMNS.replace("t.", "s.") + """ FROM feature_snapshot s),
+refreshed AS (
+  SELECT coalesce(s.customer_id, n.customer_id) AS customer_id,
+    CASE WHEN n.customer_id IS NOT NULL THEN n.recency_days ELSE s.recency_days END AS recency_days,
+    CASE WHEN n.customer_id IS NOT NULL THEN n.frequency ELSE s.frequency END AS frequency,
+    CASE WHEN n.customer_id IS NOT NULL THEN n.monetary ELSE s.monetary END AS monetary,
+    """ + ",\n    ".join(f"s.{c} AS {c}" for c in BEHAVIOUR_COLUMNS) + """,
+    """ + ",\n    ".join(f"CASE WHEN n.customer_id IS NOT NULL THEN n.{c} ELSE s.{c} END AS {c}"
+                         for c in ("country", "r_score", "f_score", "m_score", "rfm_score", "segment")) + """
+  FROM snap s FULL OUTER JOIN segments n ON s.customer_id = n.customer_id
+),
+behaviour AS (
+  SELECT o.customer_id, o.avg_order_value, o.avg_items_per_order, g.mean_days_between_orders,
+    g.std_days_between_orders, t.last_30d_revenue, t.last_60d_revenue, t.last_90d_revenue
+  FROM ostats o LEFT JOIN gstats g USING (customer_id) LEFT JOIN trail t USING (customer_id)
+)"""
+
+
+def _filled(base: str) -> str:
+    return ("SELECT " + ", ".join(
+        f"b.{c}" if c in BEHAVIOUR_COLUMNS else f"r.{c}" for c in FEATURE_SCHEMA.fieldNames()
+    ).replace("b.", "h.") + f" FROM {base} r LEFT JOIN behaviour h ON r.customer_id = h.customer_id")
+
+
+REFRESH_RFM_SQL = "WITH " + _REFRESH_CTE + " SELECT * FROM refreshed"
+BUILD_CHURN_FEATURES_SQL = "WITH " + _REFRESH_CTE + " " + _filled("refreshed")
+UPDATE_FROM_SQL = "WITH " + _REFRESH_CTE + " " + _filled("snap")
+APPEND_ROWS_SQL = "WITH " + _REFRESH_CTE + " SELECT " + ", ".join(
+    f"CAST(NULL AS DECIMAL(24,4)) AS {c}" if c in BEHAVIOUR_COLUMNS else c for c in FEATURE_SCHEMA.fieldNames()
+) + " FROM segments"
+UPSERT_ROWS_SQL = "WITH " + FACT_LINES_CTE_SQL + """,
+labels AS (
+  SELECT customer_id,
+    CAST(coalesce(date_diff('day', max(invoice_date), (SELECT max(invoice_date) FROM fact)) > 60, false) AS INTEGER) AS churn_label
+  FROM fact GROUP BY customer_id
+)
+SELECT coalesce(t.customer_id, l.customer_id) AS customer_id,
+  CASE WHEN l.customer_id IS NOT NULL THEN l.churn_label ELSE t.churn_label END AS churn_label,
+  t.churn_prob, CAST(t.model_run_ts AS TIMESTAMP) AS model_run_ts
+FROM churn_snapshot t FULL OUTER JOIN labels l ON t.customer_id = l.customer_id
+"""
+WRITE_TABLE_SQL = """
+SELECT customer_id, churn_label, churn_prob, CAST(model_run_ts AS TIMESTAMP) AS model_run_ts FROM churn_snapshot
+UNION ALL
+SELECT customer_id, churn_label, churn_prob, CAST(model_run_ts AS TIMESTAMP) AS model_run_ts FROM churn_snapshot
+"""
+READ_QUERY_SQL = "WITH " + FACT_LINES_CTE_SQL + """
+SELECT customer_id, invoice_date, invoice_no, sales FROM fact
+WHERE customer_id IS NOT NULL AND invoice_no IS NOT NULL AND invoice_date IS NOT NULL AND sales > 0
+"""

@@ -58,3 +58,7 @@ def load_staging(spark: SparkSession, path: str, fmt: str = "parquet") -> tuple[
     lines = counted.drop("_bad")
     errors = counted.agg(F.coalesce(F.sum("_bad"), F.lit(0)).cast("bigint").alias("unparsable_fields"))
     return lines, errors
+
+
+# DuckDB statement of the expected staged rows, over a view ``invoice_lines``.
+STAGED_LINES_SQL = "SELECT * FROM invoice_lines"

@@ -211,3 +211,17 @@ def run_stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_approx_daily_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_active_customers_stream(spark, data_dir, stream_root(spark, "daily_active", data_dir))
+
+
+# DuckDB statement of the expected on-time daily revenue (lateness 3 days), over ``invoice_lines``.
+DAILY_REVENUE_SQL = """
+SELECT CAST(InvoiceDate AS DATE) AS invoice_date,
+  CAST(sum(CAST(round(Quantity * UnitPrice, 2) AS DECIMAL(14,4))) AS DECIMAL(24,4)) AS revenue,
+  CAST(count(*) AS BIGINT) AS lines
+FROM invoice_lines
+WHERE CustomerID IS NOT NULL AND Quantity > 0 AND UnitPrice > 0
+  AND InvoiceNo IS NOT NULL AND substr(InvoiceNo, 1, 1) NOT IN ('C', 'c')
+  AND InvoiceDate IS NOT NULL
+  AND ingested_at < CAST(CAST(InvoiceDate AS DATE) + INTERVAL 4 DAY AS TIMESTAMP)
+GROUP BY 1
+"""

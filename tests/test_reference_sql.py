@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from custflow.operators import cleaning, cohorts, features, reports, rfm, warehouse
-from custflow.plans import feature_jobs, report_jobs
+from custflow.operators import churn, cleaning, cohorts, features, reports, rfm, targeting, value, warehouse
+from custflow.plans import churn_jobs, feature_jobs, mart_jobs, report_jobs, target_jobs, value_jobs, warehouse_jobs
+from custflow.sources import staging
+from custflow.streaming import lines as streams
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
@@ -50,3 +52,47 @@ def test_query_matches_sql(spark, data_root, folder, name, run, sql):
     data_dir = f"{data_root}/{folder}"
     con = duck_for(data_dir)
     assert_same_rows(run(spark, data_dir), con, sql, ordered=name in ORDERED)
+
+
+
+def _staged(spark, data_dir):
+    staged, errors = staging.load_staging(spark, f"{data_dir}/invoice_lines.parquet", "parquet")
+    assert errors.first()[0] == 0
+    return staged
+
+
+JOB_CASES = [
+    ("order_values", value_jobs.run_order_values, value.ORDER_VALUES_SQL),
+    ("purchase_summary", value_jobs.run_purchase_summary, value.PURCHASE_SUMMARY_SQL),
+    ("valid_summary", value_jobs.run_valid_summary, value.VALID_SUMMARY_SQL),
+    ("trim_outliers", value_jobs.run_trim_outliers, value.TRIM_OUTLIERS_SQL),
+    ("repeat_buyers", value_jobs.run_repeat_buyers, value.REPEAT_BUYERS_SQL),
+    ("summary_diagnostics", value_jobs.run_summary_diagnostics, value.SUMMARY_DIAGNOSTICS_SQL),
+    ("expected_order_value", value_jobs.run_expected_order_value, value.EXPECTED_ORDER_VALUE_SQL),
+    ("clv_quintiles", target_jobs.run_clv_quintiles, targeting.CLV_QUINTILES_SQL),
+    ("retention_targets", target_jobs.run_retention_targets, targeting.RETENTION_TARGETS_SQL),
+    ("export_targets", target_jobs.run_export_targets, targeting.RETENTION_TARGETS_SQL),
+    ("action_summary", target_jobs.run_action_summary, targeting.ACTION_SUMMARY_SQL),
+    ("churn_dataset", churn_jobs.run_churn_dataset, churn.CHURN_DATASET_SQL),
+    ("stratified_split", churn_jobs.run_stratified_split, churn.STRATIFIED_SPLIT_SQL),
+    ("score_churn", churn_jobs.run_score_churn, churn.SCORE_CHURN_SQL),
+    ("roc_auc", churn_jobs.run_roc_auc, churn.ROC_AUC_SQL),
+    ("classification_report", churn_jobs.run_classification_report, churn.CLASSIFICATION_REPORT_SQL),
+    ("materialize_table", mart_jobs.run_materialize_table, features.CHURN_LABELS_SQL),
+    ("incremental_warehouse_update", warehouse_jobs.incremental_warehouse_update, warehouse.DIM_CUSTOMER_SQL),
+    ("stream_customer_daily", streams.run_stream_customer_daily, warehouse.CUSTOMER_DAILY_SQL),
+    ("stream_daily_revenue", streams.run_stream_daily_revenue, streams.DAILY_REVENUE_SQL),
+    ("load_staging", _staged, staging.STAGED_LINES_SQL),
+    ("refresh_rfm", mart_jobs.run_refresh_rfm, mart_jobs.REFRESH_RFM_SQL),
+    ("build_churn_features", mart_jobs.run_build_churn_features, mart_jobs.BUILD_CHURN_FEATURES_SQL),
+    ("update_from", mart_jobs.run_update_from, mart_jobs.UPDATE_FROM_SQL),
+    ("append_rows", mart_jobs.run_append_rows, mart_jobs.APPEND_ROWS_SQL),
+    ("upsert_rows", mart_jobs.run_upsert_rows, mart_jobs.UPSERT_ROWS_SQL),
+    ("write_table", mart_jobs.run_write_table, mart_jobs.WRITE_TABLE_SQL),
+    ("read_query", mart_jobs.run_read_query, mart_jobs.READ_QUERY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,run,sql", JOB_CASES, ids=[c[0] for c in JOB_CASES])
+def test_job_matches_sql(spark, sf001, name, run, sql):
+    assert_same_rows(run(spark, sf001), duck_for(sf001), sql)
