@@ -73,7 +73,7 @@ _STEPS = (16.0, 4.0, 2.0, 1.0, 0.5, 0.25)
 
 
 def fit_logistic(df: DataFrame, features: str = "features", label: str = "label", penalty: float = 1.0,
-                 max_iter: int = 100, tol: float = 1e-16) -> LogisticFit:
+                 max_iter: int = 100, tol: float = 1e-12) -> LogisticFit:
     """Minimise sum of log-loss + penalty/2 * ||w||^2 over intercept and weights.
 
     Damped Newton: each job evaluates the objective, gradient and Hessian at
@@ -110,20 +110,22 @@ def fit_logistic(df: DataFrame, features: str = "features", label: str = "label"
             step = -np.linalg.solve(hess + 1e-12 * np.eye(d + 1), grad)
             decrement = float(-grad @ step)
             if decrement / 2.0 <= tol * max(1.0, abs(f)):
+                # Inside the quadratic region: one more full step reaches machine precision.
+                beta = beta + step
                 break
-            steps = _STEPS
-            while True:
+            steps, chosen = _STEPS, None
+            for _ in range(3):
                 cands = [beta + t * step for t in steps]
                 tots = _totals(data, cands, scale, True)
                 vals = [objective(v, c) for v, c in zip(tots, cands)]
                 ok = [k for k, (t, fv) in enumerate(zip(steps, vals)) if fv <= f - 1e-4 * t * decrement]
-                if ok or steps[-1] < 1e-12:
-                    k = min(ok, key=lambda i: vals[i]) if ok else int(np.argmin(vals))
+                if ok:
+                    chosen = min(ok, key=lambda i: vals[i])
                     break
                 steps = tuple(t * 0.05 for t in steps)
-            if not ok and vals[k] >= f:
+            if chosen is None:
                 break
-            beta, tot, f = cands[k], tots[k], vals[k]
+            beta, tot, f = cands[chosen], tots[chosen], vals[chosen]
         weights = beta[1:] / scale
         return LogisticFit(float(beta[0]), weights, f, it, gnorm)
     finally:

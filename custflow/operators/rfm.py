@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custflow.functions.segments import rfm_segment
-from custflow.operators.ranking import add_ntile
+from custflow.operators.ranking import add_ntiles
 from custflow.schemas import MONEY_SUM
 
 
@@ -60,9 +60,11 @@ def rfm_scores(metrics: DataFrame, buckets: int = 5) -> DataFrame:
     Ties are broken by ascending customer id; 5 is the best score.
     """
     cid = F.col("customer_id").asc()
-    scored = add_ntile(metrics, [F.col("recency_days").desc_nulls_last(), cid], "r_score", buckets)
-    scored = add_ntile(scored, [F.col("frequency").asc_nulls_first(), cid], "f_score", buckets)
-    scored = add_ntile(scored, [F.col("monetary").asc_nulls_first(), cid], "m_score", buckets)
+    scored = add_ntiles(metrics, "customer_id", {
+        "r_score": [F.col("recency_days").desc_nulls_last(), cid],
+        "f_score": [F.col("frequency").asc_nulls_first(), cid],
+        "m_score": [F.col("monetary").asc_nulls_first(), cid],
+    }, buckets)
     return scored.select(
         "customer_id", "recency_days", "frequency", "monetary", "country",
         "r_score", "f_score", "m_score",

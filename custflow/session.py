@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,14 +52,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and return the stored copy.
+    """Write ``df`` once as Parquet under the checkpoint folder and return the stored copy.
 
     Used where a frame is read more than once and must be identical each time
-    (sampled range bounds, generated ids) or where a job overwrites a table it
-    reads from.
+    (sampled range bounds, generated ids, an expensive intermediate). Unlike
+    ``DataFrame.checkpoint`` this computes the plan once (no second pass to
+    write the checkpoint files), and the copy is columnar with real file sizes,
+    so later stages can prune columns and adaptive execution sees true sizes.
+    The folder is new for every call and survives executor loss.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{root}/custflow/{time.time_ns()}_{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def ship_with_tasks(*modules) -> None:
