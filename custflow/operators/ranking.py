@@ -139,3 +139,57 @@ def add_ntiles(df: DataFrame, key: str, specs: dict[str, list[Column]], buckets:
     wide = ranked.select("_which", "_key", bucket.alias("_bucket")).groupBy("_key").agg(
         *[F.max(F.when(F.col("_which") == name, F.col("_bucket"))).alias(name) for name in specs])
     return df.join(wide.withColumnRenamed("_key", key), key, "left")
+
+
+def exact_quantiles_by_column(df: DataFrame, key: str, cols: list[str], qs: list[float]) -> dict[str, list]:
+    """Interpolated quantiles ``qs`` of several columns in one ranking pass (NULLs ignored)."""
+    spark = df.sparkSession
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    branches = None
+    for c in cols:
+        order = [F.col("_v").asc(), F.col("_key").asc()]
+        b = (df.select(F.col(c).cast("double").alias("_v"), F.col(key).alias("_key")).where(F.col("_v").isNotNull())
+             .repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+             .select(F.lit(c).alias("_which"), "_v", F.monotonically_increasing_id().alias("_pos")))
+        branches = b if branches is None else branches.unionByName(b)
+    tagged = cut_lineage(branches)
+    part = F.shiftright(F.col("_pos"), _LOCAL_BITS)
+    counts = sorted((r["_which"], r["_part"], r["_n"]) for r in
+                    tagged.groupBy("_which", part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, totals = {}, {}
+    for which, p, n in counts:
+        offsets[(which, p)] = totals.get(which, 0)
+        totals[which] = totals.get(which, 0) + n
+    wanted = {}
+    for c in cols:
+        n = totals.get(c, 0)
+        for q in qs:
+            if n:
+                k = int(((n - 1) * q) // 1)
+                wanted.setdefault(c, set()).update({k + 1, min(k + 2, n)})
+    # Map each wanted rank to (partition, local position) on the driver: one entry per quantile.
+    targets = []
+    for c, ranks in wanted.items():
+        parts = sorted((p, off) for (w, p), off in offsets.items() if w == c)
+        for r in ranks:
+            p, off = max((p, off) for p, off in parts if off < r)
+            targets.append((c, p, r - off - 1, r))
+    out = {c: [None] * len(qs) for c in cols}
+    if not targets:
+        return out
+    target_df = spark.createDataFrame(targets, "_which string, _part long, _local long, _rank long")
+    hits = tagged.join(F.broadcast(target_df), (tagged["_which"] == target_df["_which"]) & (part == target_df["_part"])
+                       & (F.col("_pos").bitwiseAND(F.lit(_LOCAL_MASK)) == target_df["_local"]))
+    got = {(r["_which"], r["_rank"]): r["_v"] for r in hits.select(tagged["_which"], "_rank", "_v").collect()}
+    for c in cols:
+        n = totals.get(c, 0)
+        if not n:
+            continue
+        vals = []
+        for q in qs:
+            h = (n - 1) * q
+            k = int(h // 1)
+            lo, hi = got[(c, k + 1)], got[(c, min(k + 2, n))]
+            vals.append(lo + (h - k) * (hi - lo))
+        out[c] = vals
+    return out

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custflow.functions.special import hyp2f1
-from custflow.operators.ranking import exact_quantiles
+from custflow.operators.ranking import exact_quantiles, exact_quantiles_by_column
 from custflow.operators.rfm import FACT_LINES_CTE_SQL as _FACT_SQL
 from custflow.schemas import MONEY_SUM
 
@@ -123,8 +123,9 @@ def summary_diagnostics(summary: DataFrame) -> DataFrame:
         *[F.max(F.col(c).cast("double")).alias(f"{c}__max") for c in cols],
     ).first().asDict()
     rows = []
+    quartiles = exact_quantiles_by_column(summary, "customer_id", cols, [0.25, 0.5, 0.75])
     for c in cols:
-        q25, q50, q75 = exact_quantiles(summary, c, [0.25, 0.5, 0.75], key="customer_id")
+        q25, q50, q75 = quartiles[c]
         stats = [("count", float(moments[f"{c}__count"])), ("mean", moments[f"{c}__mean"]),
                  ("std", moments[f"{c}__std"]), ("min", moments[f"{c}__min"]), ("25%", q25),
                  ("50%", q50), ("75%", q75), ("max", moments[f"{c}__max"])]
