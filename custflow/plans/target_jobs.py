@@ -83,9 +83,10 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, database: str = DEFAU
     stages.run("features", lambda: mart_jobs.build_churn_features_job(
         spark, read_table(spark, data_dir, "feature_snapshot"), fact, database),
         ("mart_customer_features", "churn_labels"))
-    stages.run("clv", lambda: value_jobs.clv_mart_job(spark, data_dir, value_run, database, fact=fact),
-               ("mart_customer_clv",))
     features = spark.table(tables.qualified("mart_customer_features", database))
+    stages.run("clv", lambda: value_jobs.clv_mart_job(spark, data_dir, value_run, database, fact=fact,
+                                                      segments=features.select("customer_id", "segment")),
+               ("mart_customer_clv",))
     stages.run("churn", lambda: churn_jobs.score_churn_job(
         spark, data_dir, weights_run, database,
         dataset=churn_jobs.churn.churn_dataset(

@@ -81,14 +81,21 @@ def run_customer_value(spark: SparkSession, data_dir: str, run_id: int = DEFAULT
 
 
 def clv_mart_job(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_VALUE_RUN,
-                 database: str = DEFAULT_DATABASE, fact: DataFrame | None = None) -> DataFrame:
-    """Score the value mart with stored parameters and replace ``mart_customer_clv``."""
+                 database: str = DEFAULT_DATABASE, fact: DataFrame | None = None,
+                 segments: DataFrame | None = None) -> DataFrame:
+    """Score the value mart with stored parameters and replace ``mart_customer_clv``.
+
+    ``segments`` (customer_id, segment) defaults to the RFM segments of the
+    fact; a job that has just stored the refreshed feature mart passes it to
+    avoid ranking the customers again.
+    """
     fact = fact if fact is not None else fact_from_dir(spark, data_dir)
     summary = cut_lineage(value.trim_outliers(cut_lineage(
         value.valid_summary(value.purchase_summary(value.order_values(fact))))))
     purchase, spend = value.stored_models(read_table(spark, data_dir, "value_params"), run_id)
     spend = value.spend_model_if_enough(summary, spend)
-    mart = value.clv_mart(value.customer_value(summary, purchase, spend), customer_rfm(fact))
+    segments = segments if segments is not None else customer_rfm(fact)
+    mart = value.clv_mart(value.customer_value(summary, purchase, spend), segments)
     stored = replace_table(mart, "mart_customer_clv", database, stamp_column="model_run_ts")
     return stored.drop("model_run_ts")
 
