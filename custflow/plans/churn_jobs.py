@@ -34,7 +34,7 @@ def run_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
     data = churn_dataset_from_fact(fact_from_dir(spark, data_dir))
     split = churn.stratified_split(data).select("customer_id", "is_test")
-    return cut_lineage(data.join(split, "customer_id"))
+    return data.join(split, "customer_id")
 
 
 def run_encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def churn_model_run(spark: SparkSession, data_dir: str, database: str = DEFAULT_
     weights = spark.createDataFrame(churn.fit_churn(train), WEIGHTS_SCHEMA)
     for r in weights.collect():
         print(f"weight {r['feature']} {r['level'] or ''}: {r['weight']}")
-    scored = cut_lineage(churn.score_with_weights(data, weights).join(data.select("customer_id", "is_test"), "customer_id"))
+    scored = churn.score_with_weights(data, weights).join(data.select("customer_id", "is_test"), "customer_id")
     test = scored.where(F.col("is_test"))
     print(f"test ROC-AUC: {churn.roc_auc(test).first()['auc']}")
     for r in churn.classification_report(test).collect():

@@ -26,7 +26,8 @@ def valid_summary_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trimmed_summary_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cut_lineage(value.trim_outliers(valid_summary_from_dir(spark, data_dir)))
+    """The trimmed summary: two literal cut-offs applied to the stored usable summary."""
+    return value.trim_outliers(valid_summary_from_dir(spark, data_dir))
 
 
 def run_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +91,8 @@ def clv_mart_job(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_VALUE
     avoid ranking the customers again.
     """
     fact = fact if fact is not None else fact_from_dir(spark, data_dir)
-    summary = cut_lineage(value.trim_outliers(cut_lineage(
-        value.valid_summary(value.purchase_summary(value.order_values(fact))))))
+    summary = value.trim_outliers(cut_lineage(
+        value.valid_summary(value.purchase_summary(value.order_values(fact)))))
     purchase, spend = value.stored_models(read_table(spark, data_dir, "value_params"), run_id)
     spend = value.spend_model_if_enough(summary, spend)
     segments = segments if segments is not None else customer_rfm(fact)
@@ -126,8 +127,8 @@ def clv_model_run(spark: SparkSession, data_dir: str, database: str = DEFAULT_DA
     ``mart_customer_clv`` stamped with the run time.
     """
     fact = fact_from_dir(spark, data_dir)
-    summary = cut_lineage(value.trim_outliers(cut_lineage(
-        value.valid_summary(value.purchase_summary(value.order_values(fact))))))
+    summary = value.trim_outliers(cut_lineage(
+        value.valid_summary(value.purchase_summary(value.order_values(fact)))))
     diagnostics = value.summary_diagnostics(summary)
     for r in diagnostics.collect():
         print(f"summary {r['statistic']} {r['column_name'] or ''}: {r['value']}")
