@@ -102,18 +102,21 @@ def exact_quantiles(df: DataFrame, col: str, qs: list[float], key: str | None =
 def add_ntiles(df: DataFrame, key: str, specs: dict[str, list[Column]], buckets: int = 5) -> DataFrame:
     """Several exact ``ntile`` columns in one pass, each over its own total order.
 
-    Each order range-partitions and sorts the (key, sort columns) rows; the
-    branches are stored together once, one job counts rows per branch and
-    partition, and the buckets are pivoted back to one row per key and joined
-    to ``df``. ``key`` must be unique.
+    Each order range-partitions and sorts the rows; the first branch carries
+    the whole input row, the others only the key. The branches are stored
+    together once, one job counts rows per branch and partition, and the
+    buckets are pivoted back to one row per key from the stored copy, so the
+    input is computed only once. ``key`` must be unique.
     """
     spark = df.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    row_type = df.select(F.struct(*df.columns).alias("_row")).schema["_row"].dataType
     branches = None
-    for name, order in specs.items():
+    for i, (name, order) in enumerate(specs.items()):
+        row = F.struct(*df.columns) if i == 0 else F.lit(None).cast(row_type)
         b = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
              .select(F.lit(name).alias("_which"), F.col(key).alias("_key"),
-                     F.monotonically_increasing_id().alias("_pos")))
+                     F.monotonically_increasing_id().alias("_pos"), row.alias("_row")))
         branches = b if branches is None else branches.unionByName(b)
     tagged = cut_lineage(branches)
     part = F.shiftright(F.col("_pos"), _LOCAL_BITS)
@@ -121,7 +124,7 @@ def add_ntiles(df: DataFrame, key: str, specs: dict[str, list[Column]], buckets:
         (r["_which"], r["_part"], r["_n"])
         for r in tagged.groupBy("_which", part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).collect()
     )
-    offsets, totals, running = [], {}, {}
+    offsets, running = [], {}
     for which, p, n in counts:
         offsets.append((which, p, running.get(which, 0)))
         running[which] = running.get(which, 0) + n
@@ -130,15 +133,16 @@ def add_ntiles(df: DataFrame, key: str, specs: dict[str, list[Column]], buckets:
     offset_df = spark.createDataFrame(offsets or [("", 0, 0)], "_which string, _part long, _offset long")
     ranked = tagged.join(F.broadcast(offset_df), (tagged["_which"] == offset_df["_which"]) & (part == offset_df["_part"]),
                          "left").select(
-        tagged["_which"], "_key",
+        tagged["_which"], "_key", "_row",
         (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos").bitwiseAND(F.lit(_LOCAL_MASK)) + 1).alias("_rank"))
     bucket = None
     for name in specs:
         expr = F.when(F.col("_which") == name, bucket_of_rank(F.col("_rank"), totals.get(name, 0), buckets))
         bucket = expr if bucket is None else F.coalesce(bucket, expr)
-    wide = ranked.select("_which", "_key", bucket.alias("_bucket")).groupBy("_key").agg(
+    wide = ranked.select("_which", "_key", "_row", bucket.alias("_bucket")).groupBy("_key").agg(
+        F.max("_row").alias("_row"),
         *[F.max(F.when(F.col("_which") == name, F.col("_bucket"))).alias(name) for name in specs])
-    return df.join(wide.withColumnRenamed("_key", key), key, "left")
+    return wide.select(*[F.col(f"_row.{c}").alias(c) for c in df.columns], *specs)
 
 
 def exact_quantiles_by_column(df: DataFrame, key: str, cols: list[str], qs: list[float]) -> dict[str, list]:
