@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custflow.session import right_sized, ship_with_tasks
+from custflow.session import right_sized, ship_with_tasks, sum_partial_vectors
 
 ship_with_tasks(sys.modules[__name__])
 
@@ -51,19 +51,19 @@ def _batch_sums(beta: np.ndarray, scale: np.ndarray, batch: pd.DataFrame, with_h
 def _totals(data: DataFrame, betas: list[np.ndarray], scale: np.ndarray, with_hessian: bool) -> list[np.ndarray]:
     """Sum the per-batch vectors of every candidate ``beta`` in one job.
 
-    Each Arrow batch yields one row holding its partial sums; the rows (one
-    per batch, independent of the number of customers) are added up on the
-    driver.
+    Each task adds up its Arrow batches into one vector of partial sums; the
+    vectors (one per task, independent of the number of customers) are summed
+    on the driver when small, otherwise by a grouped aggregation.
     """
+    width = 1 + (len(scale) + 1 + (len(scale) + 1) ** 2 if with_hessian else 0)
+
     def reduce(batches):
+        acc = np.zeros(width * len(betas))
         for batch in batches:
-            vec = np.concatenate([_batch_sums(beta, scale, batch, with_hessian) for beta in betas])
-            yield pd.DataFrame({"v": [vec.tolist()]})
+            acc += np.concatenate([_batch_sums(beta, scale, batch, with_hessian) for beta in betas])
+        yield pd.DataFrame({"v": [acc.tolist()]})
 
-    width = 1 + (len(scale) + 1 + (len(scale) + 1) ** 2 if with_hessian else 0)
-    total = np.zeros(width * len(betas))
-    for r in data.mapInPandas(reduce, "v array<double>").collect():
-        total += np.asarray(r["v"])
+    total = np.asarray(sum_partial_vectors(data.mapInPandas(reduce, "v array<double>"), width * len(betas)))
     return [total[k * width:(k + 1) * width] for k in range(len(betas))]
 
 

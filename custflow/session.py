@@ -98,3 +98,30 @@ def right_sized(df: DataFrame, rows: int, rows_per_partition: int = 100_000) ->
     if target > current:
         return df.repartition(target)
     return df
+
+
+# Largest number of partial-sum values collected straight to the driver; above
+# it the partial vectors are added up by a Spark aggregation first.
+DIRECT_COLLECT_LIMIT = 2_000_000
+
+
+def sum_partial_vectors(partials: DataFrame, width: int) -> list[float]:
+    """Element-wise sum of the ``v`` arrays of ``partials`` (one row per task).
+
+    Small payloads are collected and added on the driver. Large ones are
+    exploded to (position, value) rows and summed with a grouped aggregation,
+    so the driver receives only ``width`` numbers.
+    """
+    from pyspark.sql import functions as F
+
+    tasks = partials.rdd.getNumPartitions()
+    if tasks * width <= DIRECT_COLLECT_LIMIT:
+        total = [0.0] * width
+        for r in partials.collect():
+            total = [a + b for a, b in zip(total, r["v"])]
+        return total
+    summed = partials.select(F.posexplode("v").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x")).collect()
+    total = [0.0] * width
+    for r in summed:
+        total[r["i"]] = r["x"]
+    return total

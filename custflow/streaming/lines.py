@@ -100,14 +100,16 @@ def maintain_customer_daily(spark: SparkSession, source_dir: str, root: str, onc
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the customer-day mart current as line files arrive, late lines included.
 
-    Each batch commits its clean lines, then recomputes only the customer-days
-    it touched from all committed lines (pruned to the batch's dates) and
-    commits those rows; the mart is the latest committed row per customer-day.
+    Each batch commits its clean lines partitioned by invoice date, then
+    recomputes only the customer-days it touched from the committed lines of
+    those dates (partition pruning keeps this proportional to the batch, not
+    to the history) and commits those rows; the mart is the latest committed
+    row per customer-day.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         fact = fact_rows(clean_transactions(batch)).where(F.col("invoice_date").isNotNull())
         fact = fact.persist()
-        write_batch_output(fact, root, "fact", batch_id)
+        write_batch_output(fact, root, "fact", batch_id, partition_by=["invoice_date"])
         touched = fact.select("customer_id", "invoice_date").distinct().persist()
         dates = [r[0] for r in touched.select("invoice_date").distinct().collect()]
         if dates:

@@ -37,3 +37,14 @@ def test_quantiles_interpolate(spark):
     got = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.995, 1.0], key="id")
     want = np.percentile(values, [0, 25, 50, 99.5, 100])
     assert np.allclose(got, want, rtol=1e-12)
+
+
+def test_partial_vectors_sum_both_ways(spark, monkeypatch):
+    from custflow import session
+
+    rows = [([float(i), 1.0, float(i * i)],) for i in range(50)]
+    df = spark.createDataFrame(rows, "v array<double>").repartition(5)
+    direct = session.sum_partial_vectors(df, 3)
+    monkeypatch.setattr(session, "DIRECT_COLLECT_LIMIT", 0)
+    grouped = session.sum_partial_vectors(df, 3)
+    assert direct == grouped == [1225.0, 50.0, 40425.0]
