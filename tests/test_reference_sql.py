@@ -93,6 +93,8 @@ JOB_CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,run,sql", JOB_CASES, ids=[c[0] for c in JOB_CASES])
-def test_job_matches_sql(spark, sf001, name, run, sql):
-    assert_same_rows(run(spark, sf001), duck_for(sf001), sql)
+def test_job_matches_sql(spark, data_root, folder, name, run, sql):
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(run(spark, data_dir), duck_for(data_dir), sql)
