@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custflow.operators.features import CUSTOMER_FEATURES_CTE_SQL, behaviour_features, churn_labels
+from custflow.operators.features import CUSTOMER_FEATURES_CTE_SQL, behaviour_features, churn_labels, customer_features
 from custflow.operators.rfm import FACT_LINES_CTE_SQL, as_of_value, customer_rfm
 from custflow.plans.common import fact_from_dir
 from custflow.schemas import BEHAVIOUR_COLUMNS, FEATURE_SCHEMA, RFM_COLUMNS
@@ -47,10 +47,16 @@ def build_churn_features_job(spark: SparkSession, stored: DataFrame, fact: DataF
     """The feature job after the segment refresh: fill behaviour columns, store labels.
 
     Replaces ``mart_customer_features`` with the refreshed and filled mart and
-    ``churn_labels`` with the current labels. A rerun gives the same tables.
+    ``churn_labels`` with the current labels. The RFM and behaviour columns come
+    from one feature rebuild over the fact (one pass over the lines), so fact
+    customers get exactly the rebuilt values. A rerun gives the same tables.
     """
     as_of = as_of_value(fact)
-    filled = fill_behaviour(refreshed_features(stored, fact, as_of), fact, as_of)
+    current = customer_features(fact, as_of)
+    refreshed = tables.upsert(as_feature_mart(stored), current.select("customer_id", *RFM_COLUMNS),
+                              "customer_id", RFM_COLUMNS)
+    filled = tables.update_from(refreshed, [current.select("customer_id", *BEHAVIOUR_COLUMNS)],
+                                "customer_id", BEHAVIOUR_COLUMNS)
     features = tables.replace_table(filled, "mart_customer_features", database)
     tables.materialize(churn_labels(fact, as_of), "churn_labels", database)
     return features
