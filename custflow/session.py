@@ -51,6 +51,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running custflow jobs")
 
 
+def new_shared_path(spark: SparkSession, kind: str = "frames") -> str:
+    """A path below the checkpoint folder that no other call gets; nothing is created there."""
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{root}/custflow/{kind}/{time.time_ns()}_{uuid.uuid4().hex[:12]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and return the stored copy.
 
@@ -62,8 +68,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     The folder is new for every call and survives executor loss.
     """
     spark = df.sparkSession
-    root = ensure_checkpoint_dir(spark).rstrip("/")
-    path = f"{root}/custflow/{time.time_ns()}_{uuid.uuid4().hex[:12]}"
+    path = new_shared_path(spark)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
