@@ -9,14 +9,15 @@ does not depend on the packing, so packing moves lengths, not tokens.
 
 from __future__ import annotations
 
-import array
+import base64
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
+import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,63 +29,27 @@ WINDOW = 2048
 END_TOKEN = 1
 # Rests packed together in one task.
 GROUP_ROWS = 100_000
-# Words whose token ids a worker remembers.
-REMEMBERED = 600_000
 
-_ADJACENT_SPACES = re.compile(r"\s\s")
-
-
-class ByteLevelEncoder:
-    """Token ids of texts as unsigned 32-bit little-endian bytes, for byte-level BPE tokenizers.
-
-    Such a tokenizer never joins a word with the blank after it, so the ids of
-    a text are those of its blank-led words in a row, and words can be
-    remembered. Texts with adjacent white space, where that does not hold, are
-    encoded whole.
-    """
-
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array.array("I", e.ids).tobytes() for e in encoded]
-
-    def __call__(self, text: str) -> bytes:
-        if _ADJACENT_SPACES.search(text) or "\0" in text:
-            return self._encode([text])[0]
-        words = text.replace(" ", "\0 ").split("\0")
-        known = self.known
-        missing = [w for w in set(words) if w not in known]
-        if missing:
-            if len(known) > REMEMBERED:
-                known.clear()
-                missing = list(set(words))
-            known.update(zip(missing, self._encode(missing)))
-        return b"".join([known[w] for w in words])
+# How byte-level BPE cuts a text into words before it merges bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> ByteLevelEncoder:
-    """One encoder per worker process, so that later tasks find its words remembered."""
-    return ByteLevelEncoder(tokenizer_json)
+def byte_level_encoding(ranks: bytes) -> tiktoken.Encoding:
+    """The vocabulary of a rank file; one per worker process. It has no special tokens, so their names are ordinary text."""
+    lines = (line.split() for line in ranks.splitlines() if line)
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, special_tokens={},
+                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in lines})
 
 
-def _pieces(batches: Iterator[pd.DataFrame], tokenizer_json: str, window: int) -> Iterator[pd.DataFrame]:
-    encode = _encoder(tokenizer_json)
-    end = array.array("I", [END_TOKEN]).tobytes()
+def _pieces(batches: Iterator[pd.DataFrame], ranks: bytes, window: int) -> Iterator[pd.DataFrame]:
+    encode = byte_level_encoding(ranks).encode_ordinary
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            ids = (encode(text) if text else b"") + end
-            n = len(ids) // 4
-            rows += [(doc_id, at, min(window, n - at), zlib.crc32(ids[4 * at:4 * (at + window)]), n) for at in range(0, n, window)]
+            ids = np.array([*encode(text or ""), END_TOKEN], "<u4")
+            n = len(ids)
+            rows += [(doc_id, at, min(window, n - at), zlib.crc32(ids[at:at + window]), n) for at in range(0, n, window)]
         yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"]).astype({"doc_id": "Int64"})
 
 
@@ -132,14 +97,7 @@ def best_fit_decreasing(lengths: list[int], window: int) -> tuple[list[int], lis
     return numbers, offsets
 
 
-def _pack_group(rests: pd.DataFrame, window: int) -> pd.DataFrame:
-    rests = rests.sort_values("piece_id", ignore_index=True)
-    numbers, offsets = best_fit_decreasing(rests["length"].tolist(), window)
-    return pd.DataFrame({"piece_id": rests["piece_id"], "number": rests["pack_group"] * 2 ** 32 + pd.Series(numbers, dtype="int64"),
-                         "offset": offsets})
-
-
-def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = WINDOW) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: bytes, window: int = WINDOW) -> DataFrame:
     """Where every token of every document goes: one row per piece.
 
     Returns doc_id, start (tokens of the document before the piece), length,
@@ -148,13 +106,20 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = WINDOW) -
     rows are packed as documents of their own.
     """
     pieces = docs.select("doc_id", "text").mapInPandas(
-        partial(_pieces, tokenizer_json=tokenizer_json, window=window),
+        partial(_pieces, ranks=ranks, window=window),
         "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
     pieces = cut_lineage(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
+
+    def pack_group(rests: pd.DataFrame) -> pd.DataFrame:
+        rests = rests.sort_values("piece_id", ignore_index=True)
+        numbers, offsets = best_fit_decreasing(rests["length"].tolist(), window)
+        return pd.DataFrame({"piece_id": rests["piece_id"], "offset": offsets,
+                             "number": rests["pack_group"] * 2 ** 32 + pd.Series(numbers, dtype="int64")})
+
     rests = pieces.where(F.col("length") < window).select("piece_id", "length")
     groups = -(-rests.count() // GROUP_ROWS) or 1
     packed = (rests.withColumn("pack_group", F.pmod(F.xxhash64("piece_id"), F.lit(groups))).groupBy("pack_group")
-              .applyInPandas(partial(_pack_group, window=window), "piece_id long, number long, offset long"))
+              .applyInPandas(pack_group, "piece_id long, offset long, number long"))
     # Full windows get odd sequence ids, windows of rests even ones.
     sequence_id: Column = F.coalesce(F.col("number") * 2, F.col("piece_id") * 2 + 1)
     return pieces.join(packed, "piece_id", "left").select(
@@ -162,10 +127,9 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = WINDOW) -
         F.coalesce("offset", F.lit(0).cast("long")).alias("offset"))
 
 
-def read_tokenizer(folder: str | None = None) -> str:
-    """The byte-level BPE tokenizer in ``folder``, by default the one that TOKENIZER_DIR names, as the text of its file."""
-    folder = folder or os.environ["TOKENIZER_DIR"]
-    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as f:
+def read_tokenizer(folder: str | None = None) -> bytes:
+    """The rank file of the byte-level BPE vocabulary in ``folder``, by default the folder that TOKENIZER_DIR names."""
+    with open(f"{folder or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken", "rb") as f:
         return f.read()
 
 
