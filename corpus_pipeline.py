@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custflow.llm import exact_dedup, mixing, packing, quality
+from custflow.llm import exact_dedup, mixing, near_dedup, packing, quality
 from custflow.llm.rows import read_documents
 from custflow.session import cut_lineage
 
@@ -26,6 +26,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return exact_dedup.drop_exact_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group whose texts share at least 80% of their five-word shingles."""
+    return near_dedup.drop_near_copies(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take from each source what its target weight asks for, repeating small sources."""
     return mixing.mix_documents(docs)
@@ -39,6 +44,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("quality", drop_low_quality),
     ("exact_dedup", drop_exact_copies),
+    ("near_dedup", drop_near_copies),
     ("mix", mix_sources),
     ("pack", pack_sequences),
 ]

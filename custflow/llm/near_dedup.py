@@ -116,8 +116,10 @@ def confirm_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame
 def find_near_copies(stored: DataFrame, percent: int) -> DataFrame:
     """Per row of ``stored`` (row_id, doc): row_id, doc_id, n_shingles, component_id and kept."""
     texts = stored.select("row_id", F.col("doc.doc_id").cast("long").alias("doc_id"), F.col("doc.text").cast("string").alias("text"))
-    sketches = cut_lineage(texts.mapInPandas(
-        _sketches, "row_id long, doc_id long, n_shingles long, set_a long, set_b long, strata array<long>"))
+    # Ids travel as text: pandas would turn a column of numbers with gaps into floating point.
+    sketches = cut_lineage(texts.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+        _sketches, "row_id long, doc_id string, n_shingles long, set_a long, set_b long, strata array<long>")
+        .withColumn("doc_id", F.col("doc_id").cast("long")))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))
     nodes = cut_lineage(sketches.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b").agg(
         F.min("row_id").alias("node"), first.alias("keeper"), F.count(F.lit(1)).alias("copies"), F.first("strata").alias("strata")))

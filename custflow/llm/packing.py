@@ -50,7 +50,7 @@ def _pieces(batches: Iterator[pd.DataFrame], ranks: bytes, window: int) -> Itera
             ids = np.array([*encode(text or ""), END_TOKEN], "<u4")
             n = len(ids)
             rows += [(doc_id, at, min(window, n - at), zlib.crc32(ids[at:at + window]), n) for at in range(0, n, window)]
-        yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"]).astype({"doc_id": "Int64"})
+        yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
 
 def best_fit_decreasing(lengths: list[int], window: int) -> tuple[list[int], list[int]]:
@@ -105,10 +105,11 @@ def pack_documents(docs: DataFrame, ranks: bytes, window: int = WINDOW) -> DataF
     NULL text counts as empty; such a document is its end token alone. Repeated
     rows are packed as documents of their own.
     """
-    pieces = docs.select("doc_id", "text").mapInPandas(
+    # Ids travel as text: pandas would turn a column of numbers with gaps into floating point.
+    pieces = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInPandas(
         partial(_pieces, ranks=ranks, window=window),
-        "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
-    pieces = cut_lineage(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
+        "doc_id string, start long, length long, ids_crc32 long, doc_tokens long")
+    pieces = cut_lineage(pieces.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)).withColumn("piece_id", F.monotonically_increasing_id()))
 
     def pack_group(rests: pd.DataFrame) -> pd.DataFrame:
         rests = rests.sort_values("piece_id", ignore_index=True)
