@@ -129,7 +129,8 @@ def find_near_copies(stored: DataFrame, percent: int) -> DataFrame:
     filled = F.aggregate(F.zip_with("strata", "others", lambda x, y: ((x != 0) | (y != 0)).cast("int")), F.lit(0), lambda a, x: a + x)
     likely = cut_lineage(pairs.join(strata, "node").join(strata.select(F.col("node").alias("centre"), F.col("strata").alias("others")), "centre")
                          .where(agreeing >= F.lit(LEAST_AGREEMENT) * filled).select("node", "centre"))
-    roots = connected_components(confirm_pairs(likely, texts.select("row_id", "text"), percent))
+    links = cut_lineage(confirm_pairs(likely, texts.select("row_id", "text"), percent))
+    roots = connected_components(links)
     placed = nodes.join(roots, nodes["node"] == roots["a"], "left").withColumn("root", F.coalesce("b", "node"))
     groups = placed.groupBy("root").agg(F.min("keeper").alias("group_keeper"), F.sum("copies").alias("members")).where("members > 1")
     sets = placed.join(groups, "root").select(*[F.col(c).alias(f"_{c}") for c in ("n_shingles", "set_a", "set_b")], "group_keeper")
