@@ -108,7 +108,8 @@ def confirm_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame
     members = pairs.join(chunks, "centre").select(F.col("node").alias("row_id"), "centre",
                                                   F.pmod(F.xxhash64("node"), F.col("chunks")).alias("chunk"))
     own = chunks.select(F.col("centre").alias("row_id"), "centre", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"))
-    sent = texts.join(members.unionByName(own), "row_id").select("centre", "chunk", "row_id", "text")
+    # Texts are always shuffled: a plan that broadcasts the members while they are few would not show how cost grows.
+    sent = texts.join(members.unionByName(own).hint("merge"), "row_id").select("centre", "chunk", "row_id", "text")
     return (sent.repartition("centre", "chunk").sortWithinPartitions("centre", "chunk", F.col("row_id") != F.col("centre"))
             .mapInPandas(partial(_confirm, percent=percent), "a long, b long"))
 
