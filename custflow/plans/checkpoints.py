@@ -7,6 +7,7 @@ they wrote.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -22,10 +23,12 @@ class StageLog:
     ``run`` executes a stage only if the log has no entry for it under the
     same job and run key. The entry is written after the stage's tables are
     replaced, so a stop part-way repeats at most the interrupted stage; a
-    skipped stage re-registers the table versions it recorded.
+    skipped stage re-registers the table versions it recorded. ``finish`` ends
+    the run: the next one under the same key starts afresh.
     """
 
-    SCHEMA = "job string, run_key string, stage string, table_name string, location string"
+    FINISHED = "finished"
+    SCHEMA = "job string, run_key string, stage string, table_name string, location string, at_ns long"
 
     def __init__(self, spark: SparkSession, database: str, job: str, run_key: str):
         self.spark, self.database, self.job, self.run_key = spark, database, job, run_key
@@ -35,6 +38,8 @@ class StageLog:
     def entries(self) -> dict[str, list[tuple[str, str]]]:
         rows = read_ledger(self.spark, self.path, self.SCHEMA).where(
             (F.col("job") == self.job) & (F.col("run_key") == self.run_key)).collect()
+        finished = max((r["at_ns"] for r in rows if r["stage"] == self.FINISHED), default=0)
+        rows = [r for r in rows if r["at_ns"] > finished]
         out: dict[str, list[tuple[str, str]]] = {}
         for r in rows:
             out.setdefault(r["stage"], [])
@@ -50,12 +55,12 @@ class StageLog:
                     self.spark.catalog.createTable(name, path=location, source="parquet")
             return False
         action()
-        rows = [(self.job, self.run_key, stage, None, None)]
+        rows = [(self.job, self.run_key, stage, None, None, time.time_ns())]
         for t in tables:
             name = qualified(t, self.database)
-            rows.append((self.job, self.run_key, stage, name, location_of(self.spark, name)))
+            rows.append((self.job, self.run_key, stage, name, location_of(self.spark, name), time.time_ns()))
         append_ledger(self.spark, self.path, rows, self.SCHEMA)
         return True
 
     def finish(self) -> None:
-        self.run("finished", lambda: None)
+        self.run(self.FINISHED, lambda: None)

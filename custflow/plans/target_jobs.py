@@ -51,7 +51,7 @@ def export_targets(targets: DataFrame, path: str) -> tuple[DataFrame, int]:
     Returns the list read back with its typed schema and the exported row count.
     """
     written = tables.export_csv(targets, path)
-    back = targets.sparkSession.read.schema(TARGET_SCHEMA).option("header", True).csv(path)
+    back = tables.read_exported_csv(targets.sparkSession, path, TARGET_SCHEMA)
     print(f"exported {written} target rows to {path}")
     return back, written
 
@@ -71,9 +71,9 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, database: str = DEFAU
     features on the stored feature mart (storing churn labels); score lifetime
     value with stored parameters; score churn with stored weights; build and
     export the target list. Each stage replaces its tables whole and is
-    recorded in a stage log under ``run_key``; a restarted run skips the
-    stages already recorded, so it ends with the same tables as one
-    uninterrupted run.
+    recorded in a stage log under ``run_key``, by default the data folder; a
+    restarted run skips the stages already recorded, so it ends with the same
+    tables as one uninterrupted run. A call after a finished run does all again.
     """
     run_key = run_key or f"refresh:{os.path.abspath(data_dir)}"
     stages = StageLog(spark, database, "end_to_end_refresh", run_key)
@@ -106,4 +106,4 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, database: str = DEFAU
 
 
 def run_end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return end_to_end_refresh(spark, data_dir, run_key=f"refresh:{uuid.uuid4().hex}")
+    return end_to_end_refresh(spark, data_dir)

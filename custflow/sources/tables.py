@@ -52,10 +52,6 @@ def create_warehouse(spark: SparkSession, database: str = DEFAULT_DATABASE) -> N
         replace_table(spark.createDataFrame([], schema), name, database)
 
 
-def table_exists(spark: SparkSession, table: str, database: str = DEFAULT_DATABASE) -> bool:
-    return spark.catalog.tableExists(qualified(table, database))
-
-
 def location_of(spark: SparkSession, name: str) -> str | None:
     """The folder a catalog table reads from."""
     return _location(spark, name)
@@ -213,13 +209,25 @@ def update_from(target: DataFrame, sources: list[DataFrame], key: str, cols: lis
     return out.select(*[F.col(c).cast(types[c]) if c in cols else F.col(c) for c in target.columns])
 
 
+# Text survives in CSV files only if blanks stay and quotes are doubled.
+_CSV_TEXT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_exported_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read files of ``export_csv`` so that every value is as it was written."""
+    # A text that no field holds stands for NULL, which keeps "" apart from an empty field.
+    return (spark.read.schema(schema).options(**_CSV_TEXT).option("multiLine", True)
+            .option("nullValue", "\0").option("emptyValue", "").csv(path))
+
+
 def export_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as CSV files with a header row into a new folder; return the rows written.
 
     The count is observed during the write, so the data is computed once.
-    NULL is written as an empty field.
+    NULL is written as an empty field, empty text as "". Blanks, quotes and line
+    breaks in text are kept; read the files with ``read_exported_csv``.
     """
     obs = Observation("export")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("errorifexists").option("header", True).option("nullValue", "").csv(path)
+    observed.write.mode("errorifexists").options(**_CSV_TEXT).option("nullValue", "").csv(path)
     return int(obs.get["rows"])

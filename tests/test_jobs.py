@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from custflow.operators.features import customer_features
 from custflow.operators.warehouse import fact_transactions
 from custflow.plans import mart_jobs, target_jobs, value_jobs, warehouse_jobs
+from custflow.plans.checkpoints import StageLog
+from custflow.sources import tables
 from custflow.sources.staging import read_lines, read_table
 from custflow.sources.tables import qualified
 
@@ -88,3 +90,41 @@ def test_end_to_end_restart_resumes(spark, sf0001, monkeypatch):
         spark.table(qualified("fact_transactions", "custflow_test_refresh_clean")).count()
     back = spark.read.option("header", True).csv(export + "_2")
     assert back.count() == resumed.count()
+
+
+def test_loads_apply_again_after_a_rebuild_and_after_a_stop(spark, odd_dir, monkeypatch):
+    db, cutoff = "custflow_test_reload", dt.datetime(2025, 7, 1)
+    lines = read_lines(spark, odd_dir)
+    old, batch = lines.where(F.col("ingested_at") < cutoff), lines.where(F.col("ingested_at") >= cutoff)
+    expected = fact_transactions(lines).count()
+    fact = qualified("fact_transactions", db)
+    for _ in range(2):
+        warehouse_jobs.build_warehouse(spark, old, db)
+        assert warehouse_jobs.apply_batch(spark, batch, db)
+        assert spark.table(fact).count() == expected
+    warehouse_jobs.build_warehouse(spark, old, db)
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse_jobs.warehouse, "dim_customer", lambda _: 1 / 0)  # stops after the fact was appended
+        with pytest.raises(ZeroDivisionError):
+            warehouse_jobs.apply_batch(spark, batch, db)
+    assert warehouse_jobs.apply_batch(spark, batch, db)
+    assert spark.table(fact).count() == expected
+
+
+def test_a_finished_refresh_starts_afresh(spark):
+    done = []
+    for _ in range(2):
+        log = StageLog(spark, "custflow_test_stages", "job", "key")
+        log.run("first", lambda: done.append("first"))
+        log = StageLog(spark, "custflow_test_stages", "job", "key")  # a restart
+        log.run("first", lambda: done.append("repeated"))
+        log.run("second", lambda: done.append("second"))
+        log.finish()
+    assert done == ["first", "second"] * 2
+
+
+def test_exported_text_is_unchanged(spark):
+    rows = [(1, " Spain ", "a\nb"), (2, "", 'say "x", y'), (3, None, "\\")]
+    path = os.path.join(tempfile.mkdtemp(prefix="custflow-export-"), "csv")
+    assert tables.export_csv(spark.createDataFrame(rows, "id int, a string, b string"), path) == 3
+    assert sorted(tuple(r) for r in tables.read_exported_csv(spark, path, "id int, a string, b string").collect()) == rows

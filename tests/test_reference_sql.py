@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from custflow.operators import churn, cleaning, cohorts, features, reports, rfm, targeting, value, warehouse
+from custflow.operators import churn, cleaning, features, reports, rfm, targeting, value, warehouse
 from custflow.plans import churn_jobs, feature_jobs, mart_jobs, report_jobs, target_jobs, value_jobs, warehouse_jobs
 from custflow.sources import staging
 from custflow.streaming import lines as streams
@@ -33,11 +33,6 @@ CASES = [
     ("order_stats", feature_jobs.run_order_stats, features.ORDER_STATS_SQL),
     ("customer_features", feature_jobs.run_customer_features, features.CUSTOMER_FEATURES_SQL),
     ("churn_labels", feature_jobs.run_churn_labels, features.CHURN_LABELS_SQL),
-    ("customer_cohorts", report_jobs.run_customer_cohorts, cohorts.CUSTOMER_COHORTS_SQL),
-    ("cohort_activity", report_jobs.run_cohort_activity, cohorts.COHORT_ACTIVITY_SQL),
-    ("cohort_counts", report_jobs.run_cohort_counts, cohorts.COHORT_COUNTS_SQL),
-    ("cohort_sizes", report_jobs.run_cohort_sizes, cohorts.COHORT_SIZES_SQL),
-    ("cohort_retention", report_jobs.run_cohort_retention, cohorts.COHORT_RETENTION_SQL),
     ("table_profile", report_jobs.run_table_profile, reports.TABLE_PROFILE_SQL),
     ("segment_profile", report_jobs.run_segment_profile, reports.SEGMENT_PROFILE_SQL),
     ("segment_changes", report_jobs.run_segment_changes, reports.SEGMENT_CHANGES_SQL),

@@ -91,3 +91,16 @@ def test_approx_daily_active(spark, arriving):
         if n < 100:
             assert got[d] == n
         assert abs(got[d] - n) <= 0.05 * n
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, arriving):
+    _, raw = arriving
+    folder = tempfile.mkdtemp(prefix="custflow-folder-")
+    raw.repartition(3).write.parquet(os.path.join(folder, "invoice_lines.parquet"))
+    root = tempfile.mkdtemp(prefix="custflow-stream-")
+    fact = streams.ingest_lines(spark, folder, root, max_files_per_trigger=1)
+    assert fact.count() == fact.select("transaction_id").distinct().count() == fact_transactions(raw).count()
+    late_root = tempfile.mkdtemp(prefix="custflow-stream-")
+    streams.daily_revenue_stream(spark, folder, late_root)
+    counts = streams.late_line_counts(spark, late_root)
+    assert counts.agg(F.sum("late_lines")).first()[0] == streams.late_lines(spark, late_root).count() > 0
