@@ -42,9 +42,12 @@ def _batch_sums(beta: np.ndarray, scale: np.ndarray, batch: pd.DataFrame, with_h
     loss = float(np.sum(np.logaddexp(0.0, z) - y * z))
     if not with_hessian:
         return np.array([loss])
-    p = 0.5 * (1.0 + np.tanh(0.5 * z))
-    grad = design.T @ (p - y)
-    hess = (design * (p * (1.0 - p))[:, None]).T @ design
+    # Both probabilities come from their own exponential: 1 - p would round to 0 for sure cases.
+    e = np.exp(-np.abs(z))
+    small, large = e / (1.0 + e), 1.0 / (1.0 + e)
+    p, q = np.where(z > 0, large, small), np.where(z > 0, small, large)
+    grad = design.T @ np.where(y > 0, -q, p)
+    hess = (design * (p * q)[:, None]).T @ design
     return np.concatenate([[loss], grad, hess.ravel()])
 
 
@@ -102,7 +105,7 @@ def fit_logistic(df: DataFrame, features: str = "features", label: str = "label"
 
         (tot,) = _totals(data, [beta], scale, True)
         f = objective(tot, beta)
-        it, gnorm = 0, float("inf")
+        it, gnorm, converged = 0, float("inf"), False
         for it in range(1, max_iter + 1):
             grad = tot[1:d + 2] + reg * beta
             hess = tot[d + 2:].reshape(d + 1, d + 1) + np.diag(reg)
@@ -111,7 +114,7 @@ def fit_logistic(df: DataFrame, features: str = "features", label: str = "label"
             decrement = float(-grad @ step)
             if decrement / 2.0 <= tol * max(1.0, abs(f)):
                 # Inside the quadratic region: one more full step reaches machine precision.
-                beta = beta + step
+                beta, converged = beta + step, True
                 break
             steps, chosen = _STEPS, None
             for _ in range(3):
@@ -126,6 +129,8 @@ def fit_logistic(df: DataFrame, features: str = "features", label: str = "label"
             if chosen is None:
                 break
             beta, tot, f = cands[chosen], tots[chosen], vals[chosen]
+        if not converged:
+            raise RuntimeError(f"logistic regression did not converge in {it} steps (gradient {gnorm:.3g})")
         weights = beta[1:] / scale
         return LogisticFit(float(beta[0]), weights, f, it, gnorm)
     finally:

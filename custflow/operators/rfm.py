@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from custflow.functions.segments import rfm_segment
 from custflow.operators.ranking import add_ntiles
+from custflow.session import cut_lineage
 from custflow.schemas import MONEY_SUM
 
 
@@ -60,7 +61,8 @@ def rfm_scores(metrics: DataFrame, buckets: int = 5) -> DataFrame:
     Ties are broken by ascending customer id; 5 is the best score.
     """
     cid = F.col("customer_id").asc()
-    scored = add_ntiles(metrics, "customer_id", {
+    # Each of the three rankings reads the metrics; stored, they are aggregated from the lines once.
+    scored = add_ntiles(cut_lineage(metrics), "customer_id", {
         "r_score": [F.col("recency_days").desc_nulls_last(), cid],
         "f_score": [F.col("frequency").asc_nulls_first(), cid],
         "m_score": [F.col("monetary").asc_nulls_first(), cid],

@@ -21,7 +21,7 @@ from custflow.functions.columns import line_sales
 from custflow.operators.cleaning import clean_transactions, is_clean_line, quarantine_bad_lines
 from custflow.operators.warehouse import customer_daily, fact_rows
 from custflow.schemas import FACT_SCHEMA, STAGING_SCHEMA
-from custflow.sources.ledger import read_committed, write_batch_output
+from custflow.sources.ledger import committed_paths, read_committed, write_batch_output
 
 LINE_FILES = "invoice_lines*.parquet"
 
@@ -39,51 +39,51 @@ def stream_root(spark: SparkSession, job: str, source_dir: str) -> str:
 
 def line_stream(spark: SparkSession, source_dir: str, pattern: str = LINE_FILES,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw line files arriving in ``source_dir`` as a stream, with the staging schema."""
-    reader = spark.readStream.schema(STAGING_SCHEMA).option("pathGlobFilter", pattern)
+    """Raw line files arriving in ``source_dir`` as a stream, with the staging schema.
+
+    What matches ``pattern`` may be a file or a folder of part files.
+    """
+    reader = spark.readStream.schema(STAGING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
 
-def batch_transaction_id(batch_id: int):
-    """A 64-bit id unique across batches: batch id, task partition and row position.
+def next_transaction_id(spark: SparkSession, root: str, batch_id: int) -> int:
+    """The id after the largest one of the batches before ``batch_id``.
 
-    Layout: batch id << 42 | partition << 30 | position, which holds for up to
-    2^21 batches, 4096 partitions per batch and 2^30 rows per partition.
+    Ids rise from batch to batch, so the last earlier batch with rows decides;
+    a batch that is replayed after a restart gets the same range again.
     """
-    mono = F.monotonically_increasing_id()
-    part = F.shiftright(mono, 33)
-    pos = mono.bitwiseAND(F.lit((1 << 33) - 1))
-    return F.shiftleft(F.lit(batch_id).cast("long"), 42) + F.shiftleft(part, 30) + pos
+    for earlier, path in reversed(committed_paths(spark, root, "fact")):
+        if earlier < batch_id:
+            last = spark.read.parquet(path).agg(F.max("transaction_id")).first()[0]
+            if last is not None:
+                return last + 1
+    return 0
 
 
-def _run(query_writer, checkpoint: str, once: bool) -> None:
-    writer = query_writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
-    q = writer.start()
-    if once:
-        q.awaitTermination()
-        if q.exception():
-            raise q.exception()
+def _run(query_writer, checkpoint: str) -> None:
+    """Process everything that has arrived since the last run, then stop."""
+    query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def ingest_lines(spark: SparkSession, source_dir: str, root: str, once: bool = True,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+def ingest_lines(spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream raw line files into the fact and the quarantine, exactly once.
 
     Returns the fact as committed so far (with distinct transaction ids).
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        first_id = next_transaction_id(spark, root, batch_id)
         fact = fact_rows(clean_transactions(batch))
-        fact = fact.select(batch_transaction_id(batch_id).alias("transaction_id"), *fact.columns)
+        fact = fact.select((F.monotonically_increasing_id() + first_id).alias("transaction_id"), *fact.columns)
         write_batch_output(fact, root, "fact", batch_id)
         write_batch_output(quarantine_bad_lines(batch), root, "quarantine", batch_id)
         batch.unpersist()
 
     stream = line_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(process), f"{root}/_checkpoint", once)
+    _run(stream.writeStream.foreachBatch(process), f"{root}/_checkpoint")
     return committed_fact(spark, root)
 
 
@@ -96,8 +96,7 @@ def committed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return read_committed(spark, root, "quarantine", schema).drop("batch_id")
 
 
-def maintain_customer_daily(spark: SparkSession, source_dir: str, root: str, once: bool = True,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+def maintain_customer_daily(spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the customer-day mart current as line files arrive, late lines included.
 
     Each batch commits its clean lines partitioned by invoice date, then
@@ -120,7 +119,7 @@ def maintain_customer_daily(spark: SparkSession, source_dir: str, root: str, onc
         fact.unpersist()
 
     stream = line_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(process), f"{root}/_checkpoint", once)
+    _run(stream.writeStream.foreachBatch(process), f"{root}/_checkpoint")
     return current_customer_daily(spark, root)
 
 
@@ -139,7 +138,7 @@ def on_time(lateness_days: int):
 
 
 def daily_revenue_stream(spark: SparkSession, source_dir: str, root: str, lateness_days: int = 3,
-                         once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily clean revenue of lines arriving within the allowed lateness; late lines set aside.
 
     The on-time rule compares each line's arrival with its own invoice day, so
@@ -163,8 +162,8 @@ def daily_revenue_stream(spark: SparkSession, source_dir: str, root: str, latene
     def commit_late(batch: DataFrame, batch_id: int) -> None:
         write_batch_output(batch.drop("invoice_date"), root, "late_lines", batch_id)
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(commit_totals), f"{root}/_checkpoint_totals", once)
-    _run(late.writeStream.foreachBatch(commit_late), f"{root}/_checkpoint_late", once)
+    _run(totals.writeStream.outputMode("update").foreachBatch(commit_totals), f"{root}/_checkpoint_totals")
+    _run(late.writeStream.foreachBatch(commit_late), f"{root}/_checkpoint_late")
     return current_daily_revenue(spark, root)
 
 
@@ -179,8 +178,13 @@ def late_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_committed(spark, root, "late_lines", STAGING_SCHEMA).drop("batch_id")
 
 
+def late_line_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of lines set aside as late, per invoice date."""
+    return late_lines(spark, root).groupBy(F.to_date("InvoiceDate").alias("invoice_date")).agg(F.count(F.lit(1)).alias("late_lines"))
+
+
 def daily_active_customers_stream(spark: SparkSession, source_dir: str, root: str, lg_k: int = 14,
-                                  once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Approximate distinct buying customers per day, with a mergeable HLL sketch per day.
 
     The streaming state is one sketch per invoice day (a few kilobytes, exact
@@ -193,7 +197,7 @@ def daily_active_customers_stream(spark: SparkSession, source_dir: str, root: st
     def commit(batch: DataFrame, batch_id: int) -> None:
         write_batch_output(batch, root, "sketches", batch_id)
 
-    _run(sketches.writeStream.outputMode("update").foreachBatch(commit), f"{root}/_checkpoint", once)
+    _run(sketches.writeStream.outputMode("update").foreachBatch(commit), f"{root}/_checkpoint")
     changes = read_committed(spark, root, "sketches", SKETCH_SCHEMA)
     latest = changes.groupBy("invoice_date").agg(F.max_by("sketch", "batch_id").alias("sketch"))
     return latest.select("invoice_date", F.hll_sketch_estimate("sketch").cast("bigint").alias("customers"))

@@ -131,3 +131,15 @@ def test_purchase_summary_and_trim(fact):
     trimmed = value.trim_outliers(valid)
     assert sorted(r["customer_id"] for r in trimmed.collect()) == [2, 3, 4]
     assert value.repeat_buyers(trimmed).count() == 1
+
+
+def test_approximate_retention_is_close_to_exact(spark, sf001):
+    from custflow.operators import cohorts
+    from custflow.operators.warehouse import fact_transactions
+    from custflow.sources.staging import read_lines
+
+    fact = fact_transactions(read_lines(spark, sf001))
+    exact = {(r[0], r[1]): r[2] for r in cohorts.cohort_retention(cohorts.cohort_counts(cohorts.cohort_activity(fact))).collect()}
+    near = {(r[0], r[1]): r[2] for r in cohorts.approx_cohort_retention(fact).collect()}
+    assert near.keys() == exact.keys()
+    assert all(abs(near[k] - exact[k]) <= max(1, 0.02 * exact[k]) for k in exact)
