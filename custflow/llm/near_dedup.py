@@ -30,7 +30,7 @@ SHINGLE_WORDS = 5
 # A pair at similarity 0.85 agrees in one stratum with probability 0.44 and in none of 32 with 1e-8.
 STRATA, KEPT_PER_STRATUM = 32, 5
 # Lists up to this length give all their pairs; longer ones a star.
-SHORT_LIST = 5
+SHORT_LIST = 24
 # Pairs that agree in a smaller share of strata are far below any similarity of interest.
 LEAST_AGREEMENT = 0.08
 # Members compared with one centre in one task.
