@@ -30,20 +30,23 @@ END_TOKEN = 1
 # Rests packed together in one task.
 GROUP_ROWS = 100_000
 
+# The vocabulary's only special token. Its name in a text stands for the token, as the tokenizers library reads it.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 # How byte-level BPE cuts a text into words before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=1)
 def byte_level_encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The vocabulary of a rank file; one per worker process. It has no special tokens, so their names are ordinary text."""
+    """The vocabulary of a rank file; one per worker process."""
     lines = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, special_tokens={},
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, special_tokens=SPECIAL_TOKENS,
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in lines})
 
 
 def _pieces(batches: Iterator[pd.DataFrame], ranks: bytes, window: int) -> Iterator[pd.DataFrame]:
-    encode = byte_level_encoding(ranks).encode_ordinary
+    encode = partial(byte_level_encoding(ranks).encode, allowed_special="all")
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"], batch["text"]):

@@ -16,7 +16,6 @@ TEXTS = ["a b c", "", None, "Two  blanks, a\nline\n\nbreak ", " lead", "<|endoft
 
 def reference_ids(text: str | None) -> list[int]:
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [packing.END_TOKEN]
 
 
