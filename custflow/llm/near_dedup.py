@@ -4,8 +4,8 @@
    its range is cut into strata, and the smallest values of each stratum are
    the document's sketch. Equal sets become one node.
 2. Inverted lists of the retained values bring together documents that agree in
-   a whole stratum. A long list links its members to the one that shares most
-   lists, so a group of near copies costs as many pairs as it has members.
+   a whole stratum. Members of a long list are compared with the one that is in
+   most lists, so a group of near copies costs as many pairs as it has members.
 3. The share of equal strata estimates the similarity and drops chance hits.
 4. The full shingle sets confirm every remaining pair, and linked documents
    form groups.
@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custflow.llm.components import connected_components
@@ -31,8 +31,8 @@ SHINGLE_WORDS = 5
 STRATA, KEPT_PER_STRATUM = 32, 5
 # Lists up to this length give all their pairs; longer ones a star.
 SHORT_LIST = 24
-# Pairs that agree in a smaller share of strata are far below any similarity of interest.
-LEAST_AGREEMENT = 0.08
+# Pairs whose sketches agree less than expected by more standard deviations than this are not compared.
+DEVIATIONS = 3.5
 # Members compared with one centre in one task.
 CHUNK = 2_000
 
@@ -63,21 +63,54 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([batch[["row_id", "doc_id"]].reset_index(drop=True), out], axis=1)
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Distinct pairs (node, centre) of ``nodes`` (node, strata) that may be near copies."""
-    entries = nodes.select("node", F.explode("strata").alias("value")).where("value <> 0")
+def shared_lists(entries: DataFrame) -> DataFrame:
+    """The stored ``entries`` (node, value) whose value occurs at several nodes, with the ``length`` of its list."""
     lists = entries.groupBy("value").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
-    shared = cut_lineage(entries.join(lists, "value"))
+    return cut_lineage(entries.join(lists, "value"))
+
+
+def pairs_of_short_lists(shared: DataFrame) -> DataFrame:
+    """All pairs (node, centre) within the lists of at most ``SHORT_LIST`` members."""
+    members = shared.where(F.col("length") <= SHORT_LIST).groupBy("value").agg(F.array_sort(F.collect_list("node")).alias("members"))
+    return (members.select("members", F.posexplode("members").alias("at", "centre"))
+            .select("centre", F.explode(F.slice("members", F.col("at") + 2, F.lit(SHORT_LIST))).alias("node")).select("node", "centre"))
+
+
+def stars_of_long_lists(shared: DataFrame) -> DataFrame:
+    """Every member of a longer list with the member that is in most lists."""
     weights = shared.groupBy("node").agg(F.sum("length").alias("weight"))
-    centres = (shared.where(F.col("length") > SHORT_LIST).join(weights, "node").groupBy("value")
-               .agg(F.max(F.struct("weight", "node"))["node"].alias("centre")))
-    stars = shared.join(centres, "value").select("node", "centre")
-    short = shared.where(F.col("length") <= SHORT_LIST)
-    members = short.groupBy("value").agg(F.array_sort(F.collect_list("node")).alias("members"))  # SHORT_LIST at most
-    pairs = (members.select("members", F.posexplode("members").alias("at", "centre"))
-             .select("centre", F.explode(F.slice("members", F.col("at") + 2, F.lit(SHORT_LIST))).alias("node")))
-    return stars.unionByName(pairs).where("node <> centre").select(
-        F.greatest("node", "centre").alias("x"), F.least("node", "centre").alias("y"), "node", "centre").dropDuplicates(["x", "y"]).select("node", "centre")
+    long_lists = shared.where(F.col("length") > SHORT_LIST)
+    centres = long_lists.join(weights, "node").groupBy("value").agg(F.max(F.struct("weight", "node"))["node"].alias("centre"))
+    return long_lists.join(centres, "value").where("node <> centre").select("node", "centre")
+
+
+def least_agreement(n_shingles: Column, filled: Column, percent: int) -> Column:
+    """The number of equal strata that a pair at ``percent`` similarity reaches in all but one of some thousand cases.
+
+    A stratum is equal if all values retained in it are shared: about one in
+    each ``filled`` stratum of a short text, ``KEPT_PER_STRATUM`` in a long one.
+    """
+    equal = F.pow(F.lit(percent / 100), F.least(F.lit(KEPT_PER_STRATUM), 1 + n_shingles / STRATA))
+    return F.greatest(F.lit(1), F.floor(filled * equal - DEVIATIONS * F.sqrt(filled * equal * (1 - equal))))
+
+
+def likely_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The distinct ``pairs`` whose set sizes allow the similarity and whose sketches agree enough."""
+    distinct = pairs.groupBy(F.greatest("node", "centre").alias("x"), F.least("node", "centre").alias("y")).agg(
+        F.min(F.struct("centre", "node")).alias("pair")).select("pair.node", "pair.centre")
+    others = nodes.select(*[F.col(c).alias(f"centre_{c}") for c in nodes.columns])
+    smaller, larger = F.least("n_shingles", "centre_n_shingles"), F.greatest("n_shingles", "centre_n_shingles")
+    equal = F.size(F.array_intersect(F.array_remove("strata", 0), "centre_strata"))
+    return cut_lineage(distinct.join(nodes, "node").join(others, F.col("centre") == F.col("centre_node"))
+                       .where(100 * smaller >= percent * larger)
+                       .where(equal >= least_agreement(larger, F.greatest("filled", "centre_filled"), percent)).select("node", "centre"))
+
+
+def find_links(nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Components (a, b) of ``nodes`` (node, n_shingles, filled, strata) linked by ``percent`` similarity; see ``connected_components``."""
+    shared = shared_lists(nodes.select("node", F.explode("strata").alias("value")).where("value <> 0"))
+    pairs = pairs_of_short_lists(shared).unionByName(stars_of_long_lists(shared))
+    return connected_components(cut_lineage(confirm_pairs(likely_pairs(pairs, nodes, percent), texts, percent)))
 
 
 def _confirm(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
@@ -122,15 +155,9 @@ def find_near_copies(stored: DataFrame, percent: int) -> DataFrame:
         .withColumn("doc_id", F.col("doc_id").cast("long")))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))
     nodes = cut_lineage(sketches.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b").agg(
-        F.min("row_id").alias("node"), first.alias("keeper"), F.count(F.lit(1)).alias("copies"), F.first("strata").alias("strata")))
-    pairs = candidate_pairs(nodes.select("node", "strata"))
-    strata = nodes.select("node", "strata")
-    agreeing = F.aggregate(F.zip_with("strata", "others", lambda x, y: ((x == y) & (x != 0)).cast("int")), F.lit(0), lambda a, x: a + x)
-    filled = F.aggregate(F.zip_with("strata", "others", lambda x, y: ((x != 0) | (y != 0)).cast("int")), F.lit(0), lambda a, x: a + x)
-    likely = cut_lineage(pairs.join(strata, "node").join(strata.select(F.col("node").alias("centre"), F.col("strata").alias("others")), "centre")
-                         .where(agreeing >= F.lit(LEAST_AGREEMENT) * filled).select("node", "centre"))
-    links = cut_lineage(confirm_pairs(likely, texts.select("row_id", "text"), percent))
-    roots = connected_components(links)
+        F.min("row_id").alias("node"), first.alias("keeper"), F.count(F.lit(1)).alias("copies"), F.first("strata").alias("strata"))
+        .withColumn("filled", F.size(F.array_remove("strata", 0))))
+    roots = find_links(nodes.select("node", "n_shingles", "filled", "strata"), texts.select("row_id", "text"), percent)
     placed = nodes.join(roots, nodes["node"] == roots["a"], "left").withColumn("root", F.coalesce("b", "node"))
     groups = placed.groupBy("root").agg(F.min("keeper").alias("group_keeper"), F.sum("copies").alias("members")).where("members > 1")
     sets = placed.join(groups, "root").select(*[F.col(c).alias(f"_{c}") for c in ("n_shingles", "set_a", "set_b")], "group_keeper")
