@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custflow.operators import cohorts, warehouse
+from custflow.operators import cohorts, returns, warehouse
 from custflow.operators.reports import segment_changes, segment_profile, table_profile
 from custflow.operators.rfm import customer_rfm
 from custflow.plans.common import fact_from_dir
@@ -71,3 +71,16 @@ def run_staging_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.late_arrivals(read_lines(spark, data_dir))
+
+
+def run_cohort_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_revenue_retention(fact_from_dir(spark, data_dir))
+
+
+def run_match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sale each cancelled line most likely reverses."""
+    return returns.match_cancellations(read_lines(spark, data_dir), fact_from_dir(spark, data_dir))
+
+
+def run_products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.products_bought_together(fact_from_dir(spark, data_dir))

@@ -39,6 +39,19 @@ def run_action_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return targeting.action_summary(snapshot_targets(spark, data_dir))
 
 
+def run_retention_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to spend the retention budget: customers by the value that churn puts at risk."""
+    return targeting.retention_budget(snapshot_targets(spark, data_dir))
+
+
+def run_untargeted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return targeting.untargeted_customers(*[read_table(spark, data_dir, t) for t in ("feature_snapshot", "clv_snapshot", "churn_snapshot")])
+
+
+def run_churn_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return targeting.churn_calibration(read_table(spark, data_dir, "churn_snapshot"))
+
+
 def export_root(spark: SparkSession) -> str:
     """Default folder for exports: beside the session's catalog warehouse (shared storage)."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from custflow.operators import churn, cleaning, features, reports, rfm, targeting, value, warehouse
+from custflow.operators import churn, cleaning, cohorts, features, reports, returns, rfm, targeting, value, warehouse
 from custflow.plans import churn_jobs, feature_jobs, mart_jobs, report_jobs, target_jobs, value_jobs, warehouse_jobs
 from custflow.sources import staging
 from custflow.streaming import lines as streams
@@ -36,9 +36,15 @@ CASES = [
     ("table_profile", report_jobs.run_table_profile, reports.TABLE_PROFILE_SQL),
     ("segment_profile", report_jobs.run_segment_profile, reports.SEGMENT_PROFILE_SQL),
     ("segment_changes", report_jobs.run_segment_changes, reports.SEGMENT_CHANGES_SQL),
+    ("cohort_revenue_retention", report_jobs.run_cohort_revenue_retention, cohorts.COHORT_REVENUE_SQL),
+    ("match_cancellations", report_jobs.run_match_cancellations, returns.MATCH_CANCELLATIONS_SQL),
+    ("products_bought_together", report_jobs.run_products_bought_together, returns.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("retention_budget", target_jobs.run_retention_budget, targeting.RETENTION_BUDGET_SQL),
+    ("untargeted_customers", target_jobs.run_untargeted_customers, targeting.UNTARGETED_CUSTOMERS_SQL),
+    ("churn_calibration", target_jobs.run_churn_calibration, targeting.CHURN_CALIBRATION_SQL),
 ]
 
-ORDERED = {"cohort_retention", "monthly_revenue", "top_countries"}
+ORDERED = {"cohort_revenue_retention", "monthly_revenue", "top_countries"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
