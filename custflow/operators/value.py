@@ -171,14 +171,14 @@ def expected_purchases_column(model: PurchaseModel, t: float, x: Column, s: Colu
     return F.try_divide(lead, 1.0 + odds)
 
 
-def expected_purchases(summary: DataFrame, model: PurchaseModel, horizons=(180, 360)) -> DataFrame:
-    """Expected purchase days over 6 and 12 months of 30 days."""
+def expected_purchases(summary: DataFrame, model: PurchaseModel, horizons=(180, 360), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Expected purchase days over 6 and 12 months of 30 days; columns in ``keep`` stay."""
     x = F.col("frequency").cast("double")
     s = F.col("recency").cast("double")
     T = F.col("T").cast("double")
     h6, h12 = horizons
     return summary.select(
-        "customer_id",
+        "customer_id", *keep,
         expected_purchases_column(model, h6, x, s, T).alias("predicted_purchases_6m"),
         expected_purchases_column(model, h12, x, s, T).alias("predicted_purchases_12m"),
     )
@@ -186,10 +186,7 @@ def expected_purchases(summary: DataFrame, model: PurchaseModel, horizons=(180,
 
 def customer_value(summary: DataFrame, purchase: PurchaseModel, spend: SpendModel | None) -> DataFrame:
     """Six- and twelve-month value = expected purchases x expected order value."""
-    eov = expected_order_value(summary, spend).select("customer_id", "predicted_avg_value")
-    ep = expected_purchases(summary, purchase)
-    both = ep.join(eov, "customer_id")
-    return both.select(
+    return expected_purchases(expected_order_value(summary, spend), purchase, keep=("predicted_avg_value",)).select(
         "customer_id",
         (F.col("predicted_purchases_6m") * F.col("predicted_avg_value")).alias("clv_6m"),
         (F.col("predicted_purchases_12m") * F.col("predicted_avg_value")).alias("clv_12m"),
@@ -197,6 +194,15 @@ def customer_value(summary: DataFrame, purchase: PurchaseModel, spend: SpendMode
     )
 
 
+def customer_value_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Twelve-month value of every customer in two runs of the value mart, and its change; NaN counts as NULL."""
+    def value_of(run: DataFrame, name: str) -> DataFrame:
+        return run.select("customer_id", F.when(~F.isnan("clv_12m"), F.col("clv_12m")).alias(name))
+
+    return value_of(earlier, "old_clv_12m").join(value_of(later, "new_clv_12m"), "customer_id", "full").withColumn(
+        "change", F.col("new_clv_12m") - F.col("old_clv_12m"))
+
+
 def clv_mart(values: DataFrame, segments: DataFrame) -> DataFrame:
     """Predictions with the customer's current RFM segment (NULL if absent)."""
     seg = segments.select("customer_id", "segment")

@@ -105,6 +105,11 @@ def run_clv_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return clv_mart_job(spark, data_dir)
 
 
+def run_customer_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predicted customer value moved since the stored model run; stores the current run's mart."""
+    return value.customer_value_changes(read_table(spark, data_dir, "clv_snapshot"), run_clv_mart(spark, data_dir))
+
+
 def run_fit_bgnbd(spark: SparkSession, data_dir: str) -> DataFrame:
     model, used, _ = value_fit.fit_bgnbd(trimmed_summary_from_dir(spark, data_dir))
     return spark.createDataFrame([(model.r, model.alpha, model.a, model.b, used)],

@@ -71,5 +71,3 @@ CHURN_NUMERIC_FEATURES = [
     "mean_days_between_orders", "std_days_between_orders",
     "last_30d_revenue", "last_60d_revenue", "last_90d_revenue",
 ]
-
-TARGET_COLUMNS = ["CustomerID", "Country", "Segment", "CLV_12m", "Churn_Prob", "Recommended_Action"]

@@ -7,6 +7,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "custflow",
@@ -89,44 +90,13 @@ def ship_with_tasks(*modules) -> None:
 
 
 def right_sized(df: DataFrame, rows: int, rows_per_partition: int = 100_000) -> DataFrame:
-    """Repartition a frame that is scanned many times to about ``rows_per_partition`` rows per task.
-
-    Iterative fits scan the same rows once per step; tiny inputs then run as
-    one task and large ones stay spread over the cluster (up to four tasks per
-    core).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    target = max(1, min(cores * 4, -(-rows // rows_per_partition)))
-    current = df.rdd.getNumPartitions()
-    if target < current:
-        return df.coalesce(target)
-    if target > current:
-        return df.repartition(target)
-    return df
-
-
-# Largest number of partial-sum values collected straight to the driver; above
-# it the partial vectors are added up by a Spark aggregation first.
-DIRECT_COLLECT_LIMIT = 2_000_000
+    """Spread a frame that is scanned many times over tasks of about ``rows_per_partition`` rows."""
+    return df.repartition(max(1, -(-rows // rows_per_partition)))
 
 
 def sum_partial_vectors(partials: DataFrame, width: int) -> list[float]:
-    """Element-wise sum of the ``v`` arrays of ``partials`` (one row per task).
-
-    Small payloads are collected and added on the driver. Large ones are
-    exploded to (position, value) rows and summed with a grouped aggregation,
-    so the driver receives only ``width`` numbers.
-    """
-    from pyspark.sql import functions as F
-
-    tasks = partials.rdd.getNumPartitions()
-    if tasks * width <= DIRECT_COLLECT_LIMIT:
-        total = [0.0] * width
-        for r in partials.collect():
-            total = [a + b for a, b in zip(total, r["v"])]
-        return total
-    summed = partials.select(F.posexplode("v").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x")).collect()
+    """Element-wise sum of the ``v`` arrays of ``partials`` (one row per task); the driver receives ``width`` numbers."""
     total = [0.0] * width
-    for r in summed:
+    for r in partials.select(F.posexplode("v").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x")).collect():
         total[r["i"]] = r["x"]
     return total

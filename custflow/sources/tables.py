@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from custflow.schemas import FACT_SCHEMA, FEATURE_SCHEMA
+from custflow.schemas import FACT_SCHEMA, FEATURE_SCHEMA, STAGING_SCHEMA
 from custflow.session import cut_lineage
 
 DEFAULT_DATABASE = "retail_analytics"
@@ -24,6 +24,7 @@ DEFAULT_DATABASE = "retail_analytics"
 _MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
 WAREHOUSE_TABLES = {
+    "stg_retail": STAGING_SCHEMA,
     "fact_transactions": FACT_SCHEMA,
     "dim_customer": "customer_id bigint, country string, first_purchase_date date, last_purchase_date date",
     "dim_product": "stock_code string, description string",
@@ -52,6 +53,16 @@ def create_warehouse(spark: SparkSession, database: str = DEFAULT_DATABASE) -> N
         replace_table(spark.createDataFrame([], schema), name, database)
 
 
+def warehouse_columns(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """One row per column of the warehouse tables as they are stored, with the table's row count."""
+    rows = []
+    for name in WAREHOUSE_TABLES:
+        table = spark.table(qualified(name, database))
+        n = table.count()
+        rows += [(name, i, f.name, f.dataType.simpleString(), n) for i, f in enumerate(table.schema.fields, 1)]
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string, table_rows bigint")
+
+
 def location_of(spark: SparkSession, name: str) -> str | None:
     """The folder a catalog table reads from."""
     return _location(spark, name)
