@@ -16,7 +16,6 @@ from custflow.operators.features import CUSTOMER_FEATURES_CTE_SQL
 from custflow.schemas import CHURN_NUMERIC_FEATURES
 
 MISSING_COUNTRY = "0"
-BROADCAST_ROW_LIMIT = 100_000
 
 
 def churn_dataset(features: DataFrame, labels: DataFrame, numeric=CHURN_NUMERIC_FEATURES) -> DataFrame:
@@ -109,7 +108,7 @@ def score_with_weights(dataset: DataFrame, weights: DataFrame, numeric=CHURN_NUM
     """Probability from stored weights: intercept + numeric weights + the country's weight (0 if none).
 
     The numeric weights are a handful of constants; the country weights are
-    joined on the country text, broadcast only when their row count is small.
+    joined on the country text.
     """
     w = weights.groupBy("feature", "level").agg(F.max("weight").alias("weight"))
     scalar = {r["feature"]: r["weight"] for r in w.where(F.col("feature") != "country").collect()}
@@ -118,8 +117,6 @@ def score_with_weights(dataset: DataFrame, weights: DataFrame, numeric=CHURN_NUM
         z = z + F.lit(float(scalar.get(c, 0.0))) * F.col(c)
     country_w = w.where(F.col("feature") == "country").select(
         F.col("level").alias("_level"), F.col("weight").alias("_country_w"))
-    if country_w.count() <= BROADCAST_ROW_LIMIT:
-        country_w = F.broadcast(country_w)
     joined = dataset.join(country_w, dataset["country"] == country_w["_level"], "left")
     z = z + F.coalesce(F.col("_country_w"), F.lit(0.0))
     return joined.select("customer_id", "churn_label", (1.0 / (1.0 + F.exp(-z))).alias("churn_prob"))
