@@ -53,17 +53,18 @@ def add_global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     return ranked, total
 
 
-def bucket_of_rank(rank: Column, total: int, buckets: int = 5) -> Column:
+def bucket_of_rank(rank: Column, total: int | Column, buckets: int = 5) -> Column:
     """``ntile(buckets)`` of a 1-based rank among ``total`` rows.
 
     With b = total div buckets and e = total mod buckets the first e buckets
     hold b + 1 rows and the rest b.
     """
-    b, e = divmod(total, buckets)
+    total = F.lit(total) if isinstance(total, int) else total
+    b, e = F.floor(total / buckets), total % buckets
     big = e * (b + 1)
-    first = F.floor((rank - 1) / F.lit(b + 1)) + 1
-    rest = F.lit(e) + F.floor((rank - 1 - F.lit(big)) / F.lit(max(b, 1))) + 1
-    return F.when(rank <= F.lit(big), first).otherwise(rest).cast("int")
+    first = F.floor((rank - 1) / (b + 1)) + 1
+    rest = e + F.floor((rank - 1 - big) / F.greatest(b, F.lit(1))) + 1
+    return F.when(rank <= big, first).otherwise(rest).cast("int")
 
 
 def add_ntile(df: DataFrame, order: list[Column], out_col: str, buckets: int = 5) -> DataFrame:
@@ -99,13 +100,13 @@ def exact_quantiles(df: DataFrame, col: str, qs: list[float], key: str | None =
     return out
 
 
-def add_ntiles(df: DataFrame, key: str, specs: dict[str, list[Column]], buckets: int = 5) -> DataFrame:
-    """Several exact ``ntile`` columns in one pass, each over its own total order.
+def add_ranks(df: DataFrame, key: str, specs: dict[str, list[Column]]) -> tuple[DataFrame, int]:
+    """Several exact 1-based rank columns in one pass, each over its own total order, and the row count.
 
     Each order range-partitions and sorts the rows; the first branch carries
     the whole input row, the others only the key. The branches are stored
     together once, one job counts rows per branch and partition, and the
-    buckets are pivoted back to one row per key from the stored copy, so the
+    ranks are pivoted back to one row per key from the stored copy, so the
     input is computed only once. ``key`` must be unique.
     """
     spark = df.sparkSession
@@ -135,14 +136,16 @@ def add_ntiles(df: DataFrame, key: str, specs: dict[str, list[Column]], buckets:
                          "left").select(
         tagged["_which"], "_key", "_row",
         (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos").bitwiseAND(F.lit(_LOCAL_MASK)) + 1).alias("_rank"))
-    bucket = None
-    for name in specs:
-        expr = F.when(F.col("_which") == name, bucket_of_rank(F.col("_rank"), totals.get(name, 0), buckets))
-        bucket = expr if bucket is None else F.coalesce(bucket, expr)
-    wide = ranked.select("_which", "_key", "_row", bucket.alias("_bucket")).groupBy("_key").agg(
+    wide = ranked.groupBy("_key").agg(
         F.max("_row").alias("_row"),
-        *[F.max(F.when(F.col("_which") == name, F.col("_bucket"))).alias(name) for name in specs])
-    return wide.select(*[F.col(f"_row.{c}").alias(c) for c in df.columns], *specs)
+        *[F.max(F.when(F.col("_which") == name, F.col("_rank"))).alias(name) for name in specs])
+    return wide.select(*[F.col(f"_row.{c}").alias(c) for c in df.columns], *specs), max(totals.values(), default=0)
+
+
+def add_ntiles(df: DataFrame, key: str, specs: dict[str, list[Column]], buckets: int = 5) -> DataFrame:
+    """Several exact ``ntile`` columns, each over its own total order; ``key`` must be unique."""
+    ranked, total = add_ranks(df, key, specs)
+    return ranked.withColumns({name: bucket_of_rank(F.col(name), total, buckets) for name in specs})
 
 
 def exact_quantiles_by_column(df: DataFrame, key: str, cols: list[str], qs: list[float]) -> dict[str, list]:

@@ -103,6 +103,19 @@ SELECT customer_id, invoice_no, min(invoice_date) AS order_date,
 FROM fact GROUP BY customer_id, invoice_no
 """
 
+LABEL_SCORES_SQL = """
+  SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_score,
+    CASE
+      WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+      WHEN r_score >= 4 AND f_score >= 3 THEN 'Loyal'
+      WHEN r_score >= 3 AND f_score >= 3 THEN 'Potential Loyalists'
+      WHEN r_score <= 2 AND f_score >= 3 THEN 'At Risk'
+      WHEN r_score = 1 AND f_score <= 2 THEN 'Lost'
+      ELSE 'Need Attention'
+    END AS segment
+  FROM scores
+"""
+
 RFM_METRICS_CTE_SQL = FACT_LINES_CTE_SQL + """,
 metrics AS (
   SELECT customer_id,
@@ -120,17 +133,7 @@ scores AS (
   FROM metrics
 ),
 segments AS (
-  SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_score,
-    CASE
-      WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
-      WHEN r_score >= 4 AND f_score >= 3 THEN 'Loyal'
-      WHEN r_score >= 3 AND f_score >= 3 THEN 'Potential Loyalists'
-      WHEN r_score <= 2 AND f_score >= 3 THEN 'At Risk'
-      WHEN r_score = 1 AND f_score <= 2 THEN 'Lost'
-      ELSE 'Need Attention'
-    END AS segment
-  FROM scores
-)"""
+""" + LABEL_SCORES_SQL + ")"
 
 RFM_METRICS_SQL = "WITH " + RFM_METRICS_CTE_SQL + " SELECT * FROM metrics"
 

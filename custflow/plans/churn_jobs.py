@@ -32,7 +32,11 @@ def run_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = churn_dataset_from_fact(fact_from_dir(spark, data_dir))
+    return add_split(churn_dataset_from_fact(fact_from_dir(spark, data_dir)))
+
+
+def add_split(data: DataFrame) -> DataFrame:
+    """``data`` with ``is_test``: the repeatable split that keeps the label ratio."""
     split = churn.stratified_split(data).select("customer_id", "is_test")
     return data.join(split, "customer_id")
 
@@ -79,6 +83,20 @@ def run_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.classification_report(stored_weight_test_scores(spark, data_dir))
 
 
+def fit_and_score(data: DataFrame) -> DataFrame:
+    """Probabilities of every row of ``data`` from a fit on its training rows; prints weights and test measures."""
+    fitted = churn.fit_churn(data.where(~F.col("is_test")))
+    for feature, level, weight in fitted:
+        print(f"weight {feature} {level or ''}: {weight}")
+    weights = data.sparkSession.createDataFrame(fitted, WEIGHTS_SCHEMA)
+    scored = cut_lineage(churn.score_with_weights(data, weights).join(data.select("customer_id", "is_test"), "customer_id"))
+    test = scored.where(F.col("is_test"))
+    print(f"test ROC-AUC: {churn.roc_auc(test).first()['auc']}")
+    for r in churn.classification_report(test).collect():
+        print(f"{r['label']:>12} precision={r['precision']} recall={r['recall']} f1={r['f1']} support={r['support']}")
+    return scored
+
+
 def churn_model_run(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """The whole churn job: assemble, split, fit on training rows, evaluate, score all, store.
 
@@ -86,15 +104,24 @@ def churn_model_run(spark: SparkSession, data_dir: str, database: str = DEFAULT_
     replaces ``mart_customer_churn`` (stamped with the run time) with the
     probabilities of every customer, training rows included.
     """
-    data = dataset_with_split(spark, data_dir)
-    train = data.where(~F.col("is_test"))
-    weights = spark.createDataFrame(churn.fit_churn(train), WEIGHTS_SCHEMA)
-    for r in weights.collect():
-        print(f"weight {r['feature']} {r['level'] or ''}: {r['weight']}")
-    scored = churn.score_with_weights(data, weights).join(data.select("customer_id", "is_test"), "customer_id")
-    test = scored.where(F.col("is_test"))
-    print(f"test ROC-AUC: {churn.roc_auc(test).first()['auc']}")
-    for r in churn.classification_report(test).collect():
-        print(f"{r['label']:>12} precision={r['precision']} recall={r['recall']} f1={r['f1']} support={r['support']}")
+    scored = fit_and_score(dataset_with_split(spark, data_dir))
     stored = replace_table(scored.drop("is_test"), "mart_customer_churn", database, stamp_column="model_run_ts")
     return stored.drop("model_run_ts")
+
+
+def churn_backtest(fact: DataFrame, inactive_days: int = 60) -> DataFrame:
+    """Forecast who stays away during the last ``inactive_days`` from the purchases before them.
+
+    The churn table of ``churn_model_run`` takes its features from the analysis
+    date itself, so recency gives the label away. Here features see only lines
+    dated before the period, and the label says whether the customer bought in
+    it. Returns customer_id, churn_label, churn_prob and is_test.
+    """
+    as_of = as_of_value(fact)
+    before = fact.where(F.col("invoice_date") < F.date_sub(as_of, inactive_days))
+    data = cut_lineage(churn.churn_dataset(customer_features(before), churn_labels(fact, as_of, inactive_days)))
+    return fit_and_score(add_split(data)).select("customer_id", "churn_label", "churn_prob", "is_test")
+
+
+def run_churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn_backtest(fact_from_dir(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custflow.operators.features import CUSTOMER_FEATURES_CTE_SQL, behaviour_features, churn_labels, customer_features
+from custflow.operators.history import segment_history
 from custflow.operators.rfm import FACT_LINES_CTE_SQL, as_of_value, customer_rfm
 from custflow.plans.common import fact_from_dir
 from custflow.schemas import BEHAVIOUR_COLUMNS, FEATURE_SCHEMA, RFM_COLUMNS
@@ -37,6 +38,11 @@ def run_refresh_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_rfm_job(spark, read_table(spark, data_dir, "feature_snapshot"), fact_from_dir(spark, data_dir))
 
 
+def run_segment_history(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Backfill every customer's segment at each month end and replace ``mart_segment_history``."""
+    return tables.replace_table(segment_history(fact_from_dir(spark, data_dir)), "mart_segment_history", database)
+
+
 def fill_behaviour(features: DataFrame, fact: DataFrame, as_of=None) -> DataFrame:
     """Set the seven behaviour columns from the fact; customers not in the fact get NULL."""
     return tables.update_from(features, [behaviour_features(fact, as_of)], "customer_id", BEHAVIOUR_COLUMNS)

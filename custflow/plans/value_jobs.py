@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from custflow.operators import value, value_fit
 from custflow.operators.rfm import customer_rfm
 from custflow.plans.common import fact_from_dir
+from custflow.schemas import MONEY_SUM
 from custflow.session import cut_lineage
 from custflow.sources.staging import read_table
 from custflow.sources.tables import DEFAULT_DATABASE, replace_table
@@ -122,6 +123,22 @@ def run_fit_gamma_gamma(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "p double, q double, v double")
 
 
+def fit_value_models(summary: DataFrame, penalizer: float = 0.1,
+                     retry_penalizer: float = 1.0) -> tuple[value.PurchaseModel, value.SpendModel | None]:
+    """Fit both models and print their parameters; there is no spend model below 50 repeat buyers."""
+    purchase, used, _ = value_fit.fit_bgnbd(summary, penalizer, retry_penalizer)
+    spend, _ = value_fit.fit_gamma_gamma(summary, penalizer)
+    print(f"BG/NBD r={purchase.r:.6g} alpha={purchase.alpha:.6g} a={purchase.a:.6g} b={purchase.b:.6g} "
+          f"(penalizer {used})")
+    if spend is None:
+        print("fewer than 50 repeat buyers: expected value is the historical mean")
+    else:
+        print(f"Gamma-Gamma p={spend.p:.6g} q={spend.q:.6g} v={spend.v:.6g}")
+        if spend.q <= 1:
+            log.warning("Gamma-Gamma q <= 1: expected values are negative for small frequencies")
+    return purchase, spend
+
+
 def clv_model_run(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE,
                   penalizer: float = 0.1, retry_penalizer: float = 1.0) -> DataFrame:
     """The whole lifetime value job on freshly fitted models.
@@ -137,17 +154,34 @@ def clv_model_run(spark: SparkSession, data_dir: str, database: str = DEFAULT_DA
     diagnostics = value.summary_diagnostics(summary)
     for r in diagnostics.collect():
         print(f"summary {r['statistic']} {r['column_name'] or ''}: {r['value']}")
-    purchase, used, _ = value_fit.fit_bgnbd(summary, penalizer, retry_penalizer)
-    spend, _ = value_fit.fit_gamma_gamma(summary, penalizer)
-    print(f"BG/NBD r={purchase.r:.6g} alpha={purchase.alpha:.6g} a={purchase.a:.6g} b={purchase.b:.6g} "
-          f"(penalizer {used})")
-    if spend is None:
-        print("fewer than 50 repeat buyers: expected value is the historical mean")
-    else:
-        print(f"Gamma-Gamma p={spend.p:.6g} q={spend.q:.6g} v={spend.v:.6g}")
-        if spend.q <= 1:
-            log.warning("Gamma-Gamma q <= 1: expected values are negative for small frequencies")
+    purchase, spend = fit_value_models(summary, penalizer, retry_penalizer)
     mart = value.clv_mart(value.customer_value(summary, purchase, spend), customer_rfm(fact))
     stored = replace_table(mart, "mart_customer_clv", database, stamp_column="model_run_ts")
     print(f"stored {stored.count()} rows in mart_customer_clv")
     return stored.drop("model_run_ts")
+
+
+def value_backtest(orders: DataFrame, days: int = 180) -> DataFrame:
+    """Predicted and actual purchases and value of the last ``days``, from models fitted on the orders before them.
+
+    One row per customer of the trimmed summary of older orders; customers who
+    did not buy again have 0 in both actual columns.
+    """
+    orders = cut_lineage(orders)
+    end = orders.agg(F.max("invoice_date")).first()[0]
+    cutoff = F.date_sub(F.lit(end).cast("date"), days)
+    older = orders.where(F.col("invoice_date") <= cutoff)
+    summary = value.trim_outliers(cut_lineage(value.valid_summary(value.purchase_summary(older, cutoff))))
+    purchase, spend = fit_value_models(summary)
+    predicted = value.expected_purchases(value.expected_order_value(summary, spend), purchase, (days, 2 * days), keep=("predicted_avg_value",))
+    actual = (orders.where(F.col("invoice_date") > cutoff).groupBy("customer_id", "invoice_date").agg(F.sum("order_value").alias("day_value"))
+              .groupBy("customer_id").agg(F.count(F.lit(1)).alias("days_bought"), F.sum("day_value").alias("bought")))
+    return predicted.join(actual, "customer_id", "left").select(
+        "customer_id", F.col("predicted_purchases_6m").alias("predicted_purchases"),
+        F.coalesce("days_bought", F.lit(0)).cast("long").alias("actual_purchases"),
+        (F.col("predicted_purchases_6m") * F.col("predicted_avg_value")).alias("predicted_value"),
+        F.coalesce("bought", F.lit(0)).cast(MONEY_SUM).alias("actual_value"))
+
+
+def run_value_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return value_backtest(run_order_values(spark, data_dir))

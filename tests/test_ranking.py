@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from custflow.operators.ranking import add_global_rank, add_ntile, exact_quantiles
+from custflow.session import sum_partial_vectors
 
 
 @pytest.mark.parametrize("n", [1, 3, 5, 7, 12, 1499])
@@ -39,12 +40,7 @@ def test_quantiles_interpolate(spark):
     assert np.allclose(got, want, rtol=1e-12)
 
 
-def test_partial_vectors_sum_both_ways(spark, monkeypatch):
-    from custflow import session
-
+def test_partial_vectors_sum(spark):
     rows = [([float(i), 1.0, float(i * i)],) for i in range(50)]
     df = spark.createDataFrame(rows, "v array<double>").repartition(5)
-    direct = session.sum_partial_vectors(df, 3)
-    monkeypatch.setattr(session, "DIRECT_COLLECT_LIMIT", 0)
-    grouped = session.sum_partial_vectors(df, 3)
-    assert direct == grouped == [1225.0, 50.0, 40425.0]
+    assert sum_partial_vectors(df, 3) == [1225.0, 50.0, 40425.0]

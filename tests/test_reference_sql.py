@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from custflow.operators import churn, cleaning, cohorts, features, reports, returns, rfm, targeting, value, warehouse
+from custflow.operators import churn, cleaning, cohorts, features, history, reports, returns, rfm, targeting, value, warehouse
 from custflow.plans import churn_jobs, feature_jobs, mart_jobs, report_jobs, target_jobs, value_jobs, warehouse_jobs
 from custflow.sources import staging
 from custflow.streaming import lines as streams
@@ -85,6 +85,7 @@ JOB_CASES = [
     ("stream_daily_revenue", streams.run_stream_daily_revenue, streams.DAILY_REVENUE_SQL),
     ("load_staging", _staged, staging.STAGED_LINES_SQL),
     ("refresh_rfm", mart_jobs.run_refresh_rfm, mart_jobs.REFRESH_RFM_SQL),
+    ("segment_history", mart_jobs.run_segment_history, history.SEGMENT_HISTORY_SQL),
     ("build_churn_features", mart_jobs.run_build_churn_features, mart_jobs.BUILD_CHURN_FEATURES_SQL),
     ("update_from", mart_jobs.run_update_from, mart_jobs.UPDATE_FROM_SQL),
     ("append_rows", mart_jobs.run_append_rows, mart_jobs.APPEND_ROWS_SQL),
