@@ -3,9 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# RFM segment labels, in rule order (the first matching rule wins).
-SEGMENTS = ["Champions", "Loyal", "Potential Loyalists", "At Risk", "Lost", "Need Attention"]
-
 # Retention actions by value quintile and churn probability.
 ACTION_URGENT = "URGENT retention outreach"
 ACTION_VIP = "Loyalty / VIP rewards"

@@ -34,40 +34,40 @@ class LogisticFit:
     gradient_norm: float
 
 
-def _batch_sums(beta: np.ndarray, scale: np.ndarray, batch: pd.DataFrame, with_hessian: bool) -> np.ndarray:
+def _batch_sums(betas: list[np.ndarray], scale: np.ndarray, batch: pd.DataFrame, at: int) -> np.ndarray:
+    """The log-loss of every candidate, then gradient and Hessian of candidate ``at``."""
     x = np.vstack(batch["x"].to_numpy()) / scale if len(batch) else np.zeros((0, len(scale)))
     y = batch["y"].to_numpy(float)
     design = np.hstack([np.ones((len(y), 1)), x])
-    z = design @ beta
-    loss = float(np.sum(np.logaddexp(0.0, z) - y * z))
-    if not with_hessian:
-        return np.array([loss])
+    all_z = design @ np.stack(betas, axis=1)
+    losses = np.sum(np.logaddexp(0.0, all_z) - y[:, None] * all_z, axis=0)
+    z = all_z[:, at]
     # Both probabilities come from their own exponential: 1 - p would round to 0 for sure cases.
     e = np.exp(-np.abs(z))
     small, large = e / (1.0 + e), 1.0 / (1.0 + e)
     p, q = np.where(z > 0, large, small), np.where(z > 0, small, large)
     grad = design.T @ np.where(y > 0, -q, p)
     hess = (design * (p * q)[:, None]).T @ design
-    return np.concatenate([[loss], grad, hess.ravel()])
+    return np.concatenate([losses, grad, hess.ravel()])
 
 
-def _totals(data: DataFrame, betas: list[np.ndarray], scale: np.ndarray, with_hessian: bool) -> list[np.ndarray]:
-    """Sum the per-batch vectors of every candidate ``beta`` in one job.
+def _totals(data: DataFrame, betas: list[np.ndarray], scale: np.ndarray, at: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log-losses of all candidates, gradient and Hessian of candidate ``at``, summed in one job.
 
-    Each task adds up its Arrow batches into one vector of partial sums; the
-    vectors (one per task, independent of the number of customers) are summed
-    on the driver when small, otherwise by a grouped aggregation.
+    Each task adds up its Arrow batches into one vector of partial sums, whose
+    length does not depend on the number of customers.
     """
-    width = 1 + (len(scale) + 1 + (len(scale) + 1) ** 2 if with_hessian else 0)
+    d, k = len(scale) + 1, len(betas)
+    width = k + d + d * d
 
     def reduce(batches):
-        acc = np.zeros(width * len(betas))
+        acc = np.zeros(width)
         for batch in batches:
-            acc += np.concatenate([_batch_sums(beta, scale, batch, with_hessian) for beta in betas])
+            acc += _batch_sums(betas, scale, batch, at)
         yield pd.DataFrame({"v": [acc.tolist()]})
 
-    total = np.asarray(sum_partial_vectors(data.mapInPandas(reduce, "v array<double>"), width * len(betas)))
-    return [total[k * width:(k + 1) * width] for k in range(len(betas))]
+    total = np.asarray(sum_partial_vectors(data.mapInPandas(reduce, "v array<double>"), width))
+    return total[:k], total[k:k + d], total[k + d:].reshape(d, d)
 
 
 # Step lengths tried per job. Longer steps help in the exponential-tailed phase
@@ -79,9 +79,11 @@ def fit_logistic(df: DataFrame, features: str = "features", label: str = "label"
                  max_iter: int = 100, tol: float = 1e-12) -> LogisticFit:
     """Minimise sum of log-loss + penalty/2 * ||w||^2 over intercept and weights.
 
-    Damped Newton: each job evaluates the objective, gradient and Hessian at
-    several step lengths along the Newton direction; of the steps that pass the
-    sufficient-decrease test the one with the lowest objective is taken.
+    Damped Newton: each job evaluates the objective at several step lengths
+    along the Newton direction; of the steps that pass the sufficient-decrease
+    test the one with the lowest objective is taken. The costly Hessian is
+    computed in the same job for the length that won last time only, and in a
+    job of its own when another length wins.
     """
     data = df.select(vector_to_array(features).alias("x"), F.col(label).cast("double").alias("y"))
     stats = data.select(F.count(F.lit(1)).alias("n"), F.sum("y").alias("pos"),
@@ -100,15 +102,16 @@ def fit_logistic(df: DataFrame, features: str = "features", label: str = "label"
         beta = np.zeros(d + 1)
         beta[0] = np.log(rate / (1 - rate))
 
-        def objective(vec, b):
-            return vec[0] + 0.5 * float(np.sum(reg * b * b))
+        def objective(loss, b):
+            return float(loss) + 0.5 * float(np.sum(reg * b * b))
 
-        (tot,) = _totals(data, [beta], scale, True)
-        f = objective(tot, beta)
+        losses, loss_grad, loss_hess = _totals(data, [beta], scale)
+        f = objective(losses[0], beta)
+        likely = _STEPS.index(1.0)
         it, gnorm, converged = 0, float("inf"), False
         for it in range(1, max_iter + 1):
-            grad = tot[1:d + 2] + reg * beta
-            hess = tot[d + 2:].reshape(d + 1, d + 1) + np.diag(reg)
+            grad = loss_grad + reg * beta
+            hess = loss_hess + np.diag(reg)
             gnorm = float(np.max(np.abs(grad)))
             step = -np.linalg.solve(hess + 1e-12 * np.eye(d + 1), grad)
             decrement = float(-grad @ step)
@@ -119,8 +122,8 @@ def fit_logistic(df: DataFrame, features: str = "features", label: str = "label"
             steps, chosen = _STEPS, None
             for _ in range(3):
                 cands = [beta + t * step for t in steps]
-                tots = _totals(data, cands, scale, True)
-                vals = [objective(v, c) for v, c in zip(tots, cands)]
+                losses, loss_grad, loss_hess = _totals(data, cands, scale, likely)
+                vals = [objective(v, c) for v, c in zip(losses, cands)]
                 ok = [k for k, (t, fv) in enumerate(zip(steps, vals)) if fv <= f - 1e-4 * t * decrement]
                 if ok:
                     chosen = min(ok, key=lambda i: vals[i])
@@ -128,7 +131,10 @@ def fit_logistic(df: DataFrame, features: str = "features", label: str = "label"
                 steps = tuple(t * 0.05 for t in steps)
             if chosen is None:
                 break
-            beta, tot, f = cands[chosen], tots[chosen], vals[chosen]
+            beta, f = cands[chosen], vals[chosen]
+            if chosen != likely:
+                _, loss_grad, loss_hess = _totals(data, [beta], scale)
+                likely = chosen
         if not converged:
             raise RuntimeError(f"logistic regression did not converge in {it} steps (gradient {gnorm:.3g})")
         weights = beta[1:] / scale
