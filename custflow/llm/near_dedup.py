@@ -9,6 +9,10 @@
 3. The share of equal strata estimates the similarity and drops chance hits.
 4. The full shingle sets confirm every remaining pair, and linked documents
    form groups.
+5. Lists that still hold several groups are searched once more, exactly. With
+   all shingles in one order, rare ones first, two similar sets share one near
+   their start. In a family of edited copies those are the edits, so only
+   documents with edits in common are compared.
 """
 
 from __future__ import annotations
@@ -35,6 +39,10 @@ SHORT_LIST = 24
 LEAST_AGREEMENT = 0.08
 # Members compared with one centre in one task.
 CHUNK = 2_000
+# Shingles are counted by the top bits of their hash. The counts only order them: coarse ones cost time, never a link.
+COUNT_BITS = 18
+# Pairs of one list that are tested at once.
+PAIR_BLOCK = 1 << 20
 
 _EDGES = (np.arange(1, STRATA, dtype=np.uint64) << np.uint64(64 - STRATA.bit_length() + 1))
 _FACTORS = mix(np.arange(1, KEPT_PER_STRATUM + 1, dtype=np.uint64)) | np.uint64(1)
@@ -63,11 +71,15 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([batch[["row_id", "doc_id"]].reset_index(drop=True), out], axis=1)
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Distinct pairs (node, centre) of ``nodes`` (node, strata) that may be near copies."""
+def inverted_lists(nodes: DataFrame) -> DataFrame:
+    """Entries (value, node, length) of all lists with several of ``nodes`` (node, strata)."""
     entries = nodes.select("node", F.explode("strata").alias("value")).where("value <> 0")
     lists = entries.groupBy("value").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
-    shared = cut_lineage(entries.join(lists, "value"))
+    return cut_lineage(entries.join(lists, "value"))
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Distinct pairs (node, centre) of the ``inverted_lists`` that may be near copies."""
     weights = shared.groupBy("node").agg(F.sum("length").alias("weight"))
     centres = (shared.where(F.col("length") > SHORT_LIST).join(weights, "node").groupBy("value")
                .agg(F.max(F.struct("weight", "node"))["node"].alias("centre")))
@@ -113,6 +125,67 @@ def confirm_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame
             .mapInPandas(partial(_confirm, percent=percent), "a long, b long"))
 
 
+def _count_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    hasher = WordHasher(lower=True)
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    for batch in batches:
+        for values in shingle_sets(*hasher(batch["text"]), SHINGLE_WORDS):
+            np.add.at(counts, values >> np.uint64(64 - COUNT_BITS), 1)
+    slots = np.flatnonzero(counts)
+    yield pd.DataFrame({"slot": slots, "n": counts[slots]})
+
+
+def _rarest(batches: Iterator[pd.DataFrame], counts: np.ndarray, percent: int) -> Iterator[pd.DataFrame]:
+    """The start of every set in the common order, as long as a set of any size can need it."""
+    hasher = WordHasher(lower=True)
+    for batch in batches:
+        sizes, starts = [], []
+        for values in shingle_sets(*hasher(batch["text"]), SHINGLE_WORDS):
+            order = np.lexsort((values, counts[values >> np.uint64(64 - COUNT_BITS)]))
+            sizes.append(len(values))
+            starts.append(values[order[:(100 - percent) * len(values) // 100 + 1]].view(np.int64))
+        yield pd.DataFrame({"node": batch["row_id"], "root": batch["root"], "size": sizes, "starts": starts})
+
+
+def _crossing_pairs(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    """Pairs from different groups whose sets can reach ``percent``, given where the shared shingle stands in both."""
+    for batch in batches:
+        for node, root, size, at in zip(batch["node"], batch["root"], batch["size"], batch["at"]):
+            groups, members = np.unique(root, return_counts=True)
+            largest = root == groups[members.argmax()]
+            left = (100 + percent) * (size - at)  # the overlap is at most what follows the first shared shingle
+            outer = np.flatnonzero(~largest)
+            step = max(1, PAIR_BLOCK // len(node))
+            for i in range(0, len(outer), step):
+                x = outer[i:i + step, None]
+                needed = percent * (size[x] + size)
+                a, b = np.nonzero((root[x] != root) & (left[x] >= needed) & (left >= needed) & (largest | (node[x] > node)))
+                if len(a):
+                    yield pd.DataFrame({"node": node[b], "centre": node[x[a, 0]]})
+
+
+def remaining_pairs(shared: DataFrame, roots: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (node, centre) from lists with several groups that can reach ``percent`` and lie in different groups.
+
+    ``roots`` (a, b) names the group of each linked node. No pair of such lists
+    that reaches ``percent`` is left out: if two sets have k shingles in common,
+    the first of them in any common order has k - 1 others behind it in both.
+    """
+    placed = shared.join(roots, shared["node"] == roots["a"], "left").select("value", "node", F.coalesce("b", "node").alias("root"))
+    several = F.array_min("members.root") < F.array_max("members.root")
+    unsettled = (placed.groupBy("value").agg(F.collect_list(F.struct("node", "root")).alias("members")).where(several)
+                 .select(F.explode("members").alias("member")).select(F.col("member.node").alias("row_id"), "member.root").distinct())
+    sets = cut_lineage(texts.join(unsettled, "row_id"))
+    counted = sets.select("text").mapInPandas(_count_shingles, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[counted["slot"].to_numpy(np.int64)] = counted["n"]
+    starts = sets.mapInPandas(partial(_rarest, counts=counts, percent=percent), "node long, root long, size long, starts array<long>")
+    lists = (starts.select("node", "root", "size", F.posexplode("starts").alias("at", "value")).groupBy("value")
+             .agg(F.collect_list(F.struct("node", "root", "size", F.col("at").cast("long").alias("at"))).alias("members")).where(several))
+    return (lists.select("members.node", "members.root", "members.size", "members.at")
+            .mapInPandas(partial(_crossing_pairs, percent=percent), "node long, centre long").distinct())
+
+
 def find_near_copies(stored: DataFrame, percent: int) -> DataFrame:
     """Per row of ``stored`` (row_id, doc): row_id, doc_id, n_shingles, component_id and kept."""
     texts = stored.select("row_id", F.col("doc.doc_id").cast("long").alias("doc_id"), F.col("doc.text").cast("string").alias("text"))
@@ -123,14 +196,17 @@ def find_near_copies(stored: DataFrame, percent: int) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))
     nodes = cut_lineage(sketches.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b").agg(
         F.min("row_id").alias("node"), first.alias("keeper"), F.count(F.lit(1)).alias("copies"), F.first("strata").alias("strata")))
-    pairs = candidate_pairs(nodes.select("node", "strata"))
+    shared = inverted_lists(nodes.select("node", "strata"))
+    pairs = candidate_pairs(shared)
     strata = nodes.select("node", "strata")
     agreeing = F.aggregate(F.zip_with("strata", "others", lambda x, y: ((x == y) & (x != 0)).cast("int")), F.lit(0), lambda a, x: a + x)
     filled = F.aggregate(F.zip_with("strata", "others", lambda x, y: ((x != 0) | (y != 0)).cast("int")), F.lit(0), lambda a, x: a + x)
     likely = cut_lineage(pairs.join(strata, "node").join(strata.select(F.col("node").alias("centre"), F.col("strata").alias("others")), "centre")
                          .where(agreeing >= F.lit(LEAST_AGREEMENT) * filled).select("node", "centre"))
-    links = cut_lineage(confirm_pairs(likely, texts.select("row_id", "text"), percent))
-    roots = connected_components(links)
+    texts = texts.select("row_id", "text")
+    links = cut_lineage(confirm_pairs(likely, texts, percent))
+    remaining = cut_lineage(remaining_pairs(shared, connected_components(links), texts, percent))
+    roots = connected_components(links.unionByName(confirm_pairs(remaining, texts, percent)))
     placed = nodes.join(roots, nodes["node"] == roots["a"], "left").withColumn("root", F.coalesce("b", "node"))
     groups = placed.groupBy("root").agg(F.min("keeper").alias("group_keeper"), F.sum("copies").alias("members")).where("members > 1")
     sets = placed.join(groups, "root").select(*[F.col(c).alias(f"_{c}") for c in ("n_shingles", "set_a", "set_b")], "group_keeper")

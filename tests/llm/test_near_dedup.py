@@ -17,7 +17,8 @@ def shingles(text: str | None) -> set:
 
 
 def brute_force(docs: list[tuple[int, str | None]], percent: int) -> dict[int, int]:
-    sets = [shingles(t) for _, t in docs]
+    numbers: dict[tuple, int] = {}
+    sets = [{numbers.setdefault(s, len(numbers)) for s in shingles(t)} for _, t in docs]
     group = {d: d for d, _ in docs}
 
     def root(d: int) -> int:
@@ -63,6 +64,34 @@ def test_groups_equal_brute_force(spark):
     assert near_dedup.drop_near_copies(frame, 80).count() == len(set(want.values()))
 
 
+def family_with_revisions() -> list[tuple[int, str | None]]:
+    """Invented word salads: hundreds of edited copies of one page, and pairs that are close to each other but not to the page."""
+    random.seed(11)
+    vocabulary = [f"w{i}" for i in range(3000)]
+
+    def edited(words: list[str], edits: int) -> list[str]:
+        words = list(words)
+        for at in random.sample(range(len(words)), edits):
+            words[at] = random.choice(vocabulary)
+        return words
+
+    page = random.choices(vocabulary, k=600)
+    texts = [edited(page, random.choice([1, 3, 6, 9])) for _ in range(300)]
+    for _ in range(150):
+        revision = edited(page, 7)
+        texts += [edited(revision, 4), edited(revision, 5)]
+        texts.append(edited(texts[-1], 5))
+    random.shuffle(texts)
+    return [(i, " ".join(words)) for i, words in enumerate(texts)]
+
+
+def test_no_link_is_lost_in_a_large_family(spark):
+    docs = family_with_revisions()
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    got = near_dedup.near_copy_report(frame, 85).toPandas().set_index("doc_id")
+    assert got.component_id.to_dict() == brute_force(docs, 85)
+
+
 def test_repeated_rows_and_missing_ids(spark):
     frame = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b"), (None, None)], "doc_id long, text string")
     assert near_dedup.near_copy_report(frame).where("kept").count() == 2
