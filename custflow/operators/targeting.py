@@ -79,7 +79,7 @@ def churn_calibration(churn: DataFrame) -> DataFrame:
     ranked = add_ntile(churn.select("customer_id", "churn_prob", "churn_label"), [F.col("churn_prob").asc(), F.col("customer_id").asc()], "decile", 10)
     return ranked.groupBy("decile").agg(
         F.count(F.lit(1)).alias("customers"), F.avg("churn_prob").alias("mean_churn_prob"),
-        F.avg((F.col("churn_label") == 1).cast("double")).alias("observed_churn_rate"))
+        F.avg(F.coalesce(F.col("churn_label") == 1, F.lit(False)).cast("double")).alias("observed_churn_rate"))
 
 
 # DuckDB statements of the expected results, over views of the stored marts.

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from custflow.operators.features import CUSTOMER_FEATURES_CTE_SQL, behaviour_features, churn_labels, customer_features
 from custflow.operators.history import segment_history
 from custflow.operators.rfm import FACT_LINES_CTE_SQL, as_of_value, customer_rfm
+from custflow.operators.segment_forecast import segment_forecast, segment_forecast_error
+from custflow.operators.versions import segment_versions, version_at
 from custflow.plans.common import fact_from_dir
 from custflow.schemas import BEHAVIOUR_COLUMNS, FEATURE_SCHEMA, RFM_COLUMNS
+from custflow.session import cut_lineage
 from custflow.sources import tables
 from custflow.sources.staging import read_table
 from custflow.sources.tables import DEFAULT_DATABASE
@@ -43,6 +46,25 @@ def run_segment_history(spark: SparkSession, data_dir: str, database: str = DEFA
     return tables.replace_table(segment_history(fact_from_dir(spark, data_dir)), "mart_segment_history", database)
 
 
+def run_segment_at_sale(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Every dated sale with the segment its customer was in; replaces the table of versions, ``mart_segment_versions``."""
+    fact = fact_from_dir(spark, data_dir)
+    versions = tables.replace_table(segment_versions(segment_history(fact)), "mart_segment_versions", database)
+    sales = fact.where(F.col("invoice_date").isNotNull()).select("customer_id", "invoice_no", "stock_code", "invoice_date", "sales")
+    return version_at(sales, versions, "customer_id", "invoice_date")
+
+
+def run_segment_forecast(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Forecast of the next twelve months; ``mart_segment_forecast_error`` then says how well the last month was foreseen."""
+    history = tables.replace_table(segment_history(fact_from_dir(spark, data_dir)), "mart_segment_history", database)
+    tables.replace_table(segment_forecast_error(history), "mart_segment_forecast_error", database)
+    return segment_forecast(history)
+
+
+def run_segment_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segment_forecast_error(cut_lineage(segment_history(fact_from_dir(spark, data_dir))))
+
+
 def fill_behaviour(features: DataFrame, fact: DataFrame, as_of=None) -> DataFrame:
     """Set the seven behaviour columns from the fact; customers not in the fact get NULL."""
     return tables.update_from(features, [behaviour_features(fact, as_of)], "customer_id", BEHAVIOUR_COLUMNS)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custflow.operators import cohorts, returns, warehouse
+from custflow.operators import cohorts, returning, returns, warehouse
 from custflow.operators.reports import segment_changes, segment_profile, table_profile
-from custflow.operators.rfm import customer_rfm
+from custflow.operators.rfm import as_of_value, customer_rfm
 from custflow.plans.common import fact_from_dir
 from custflow.sources.staging import read_lines, read_table
 from custflow.operators import cleaning
@@ -84,3 +84,9 @@ def run_match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.products_bought_together(fact_from_dir(spark, data_dir))
+
+
+def run_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely customers are to order again within any number of days."""
+    fact = fact_from_dir(spark, data_dir)
+    return returning.return_curve(returning.order_waits(warehouse.customer_daily(fact), as_of_value(fact)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custflow.schemas import STAGING_SCHEMA
+from custflow.sources.tables import read_exported_csv
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,10 +29,12 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_staging(spark: SparkSession, path: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
     """Read raw line files with the fixed staging schema; never infer types.
 
-    CSV files must have a header row; an empty field is NULL. Every field is
-    first read as text and then cast with ``try_cast``, so a field that does not
-    parse becomes NULL instead of failing the load. Returns the typed lines and
-    a one-row frame ``unparsable_fields`` counting such fields.
+    CSV files must have a header row. An empty field is NULL, and "" is empty
+    text; quotes, blanks and line breaks within quotes are kept, for which each
+    file is read by one task. Every field is first read as text and then cast
+    with ``try_cast``, so a field that does not parse becomes NULL instead of
+    failing the load. Returns the typed lines and a one-row frame
+    ``unparsable_fields`` counting such fields.
     """
     if fmt == "parquet":
         typed = spark.read.schema(STAGING_SCHEMA).parquet(path)
@@ -39,21 +42,16 @@ def load_staging(spark: SparkSession, path: str, fmt: str = "parquet") -> tuple[
     if fmt != "csv":
         raise ValueError(f"unsupported staging format: {fmt}")
     text_schema = ", ".join(f"`{f.name}` string" for f in STAGING_SCHEMA.fields)
-    raw = (
-        spark.read.option("header", True).option("mode", "PERMISSIVE")
-        .option("nullValue", "").option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .schema(text_schema).csv(path)
-    )
+    raw = read_exported_csv(spark, path, text_schema)
     casts, bad = [], []
     for f in STAGING_SCHEMA.fields:
         src = F.col(f"`{f.name}`")
         if f.dataType.simpleString() == "string":
             casts.append(src.alias(f.name))
             continue
-        typed_col = F.expr(f"try_cast(`{f.name}` as {f.dataType.simpleString()})")
+        typed_col = src.try_cast(f.dataType)
         casts.append(typed_col.alias(f.name))
-        bad.append((src.isNotNull() & typed_col.isNull()).cast("int"))
+        bad.append((F.coalesce(src != "", F.lit(False)) & typed_col.isNull()).cast("int"))
     counted = raw.select(*casts, sum(bad[1:], bad[0]).alias("_bad"))
     lines = counted.drop("_bad")
     errors = counted.agg(F.coalesce(F.sum("_bad"), F.lit(0)).cast("bigint").alias("unparsable_fields"))

@@ -109,6 +109,10 @@ def test_cohorts_and_reports(fact):
         ("2011-03-01", 0, 1, 1, Decimal("1.0000")),
         ("2011-04-01", 0, 1, 1, Decimal("1.0000")),
     ]
+    assert {r["customer_id"]: r["cohort_month"] for r in cohorts.customer_cohorts(fact).collect()} == {
+        1: "2011-01-01", 2: "2011-03-01", 3: "2011-02-01", 4: "2011-01-01", 5: "2011-04-01", 6: "2011-02-01"}
+    assert {tuple(r) for r in cohorts.cohort_sizes(counts).collect()} == {
+        ("2011-01-01", 2), ("2011-02-01", 2), ("2011-03-01", 1), ("2011-04-01", 1)}
     months = [(r["invoice_month"], r["sales"]) for r in warehouse.monthly_revenue(fact).collect()]
     assert months == [("2011-01", Decimal("38.01")), ("2011-02", Decimal("50.00")),
                       ("2011-03", Decimal("61.00")), ("2011-04", Decimal("39.00"))]

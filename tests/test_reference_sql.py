@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from custflow.operators import churn, cleaning, cohorts, features, history, reports, returns, rfm, targeting, value, warehouse
+from custflow.operators import churn, cleaning, cohorts, features, history, reports, returning, returns, rfm, targeting, value, versions, warehouse
 from custflow.plans import churn_jobs, feature_jobs, mart_jobs, report_jobs, target_jobs, value_jobs, warehouse_jobs
 from custflow.sources import staging
+from custflow.streaming import alerts
 from custflow.streaming import lines as streams
 from tests.conftest import assert_same_rows, duck_for
 
@@ -39,6 +40,7 @@ CASES = [
     ("cohort_revenue_retention", report_jobs.run_cohort_revenue_retention, cohorts.COHORT_REVENUE_SQL),
     ("match_cancellations", report_jobs.run_match_cancellations, returns.MATCH_CANCELLATIONS_SQL),
     ("products_bought_together", report_jobs.run_products_bought_together, returns.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("return_curve", report_jobs.run_return_curve, returning.RETURN_CURVE_SQL),
     ("retention_budget", target_jobs.run_retention_budget, targeting.RETENTION_BUDGET_SQL),
     ("untargeted_customers", target_jobs.run_untargeted_customers, targeting.UNTARGETED_CUSTOMERS_SQL),
     ("churn_calibration", target_jobs.run_churn_calibration, targeting.CHURN_CALIBRATION_SQL),
@@ -86,6 +88,8 @@ JOB_CASES = [
     ("load_staging", _staged, staging.STAGED_LINES_SQL),
     ("refresh_rfm", mart_jobs.run_refresh_rfm, mart_jobs.REFRESH_RFM_SQL),
     ("segment_history", mart_jobs.run_segment_history, history.SEGMENT_HISTORY_SQL),
+    ("segment_at_sale", mart_jobs.run_segment_at_sale, versions.SEGMENT_AT_SALE_SQL),
+    ("overdue_alerts", alerts.run_overdue_alerts, alerts.OVERDUE_ALERTS_SQL),
     ("build_churn_features", mart_jobs.run_build_churn_features, mart_jobs.BUILD_CHURN_FEATURES_SQL),
     ("update_from", mart_jobs.run_update_from, mart_jobs.UPDATE_FROM_SQL),
     ("append_rows", mart_jobs.run_append_rows, mart_jobs.APPEND_ROWS_SQL),

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from custflow.schemas import STAGING_SCHEMA
 from custflow.sources import tables
+from custflow.sources.staging import load_staging
 
 DB = "custflow_test_tables"
 
@@ -69,3 +73,25 @@ def test_csv_export_round_trip(spark):
     assert tables.export_csv(df, path) == 2
     back = spark.read.schema(schema).option("header", True).csv(path)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_staged_csv_keeps_every_text(spark):
+    """Lines made up for the test: breaks, quotes, blanks, empty text and fractions of a second."""
+    at = dt.datetime(2024, 5, 1, 9, 30, 0, 123456)
+    rows = [("1", "A", text, 1, at, Decimal("2.5000"), 7, "", at) for text in ("two\nlines", 'say "x", y', " \t", "", None, "back\\slash", "a\r\nb")]
+    lines = spark.createDataFrame(rows, STAGING_SCHEMA)
+    path = os.path.join(tempfile.mkdtemp(prefix="custflow-staged-"), "csv")
+    tables.export_csv(lines.select(*[F.col(c).cast("string").alias(c) for c in lines.columns]), path)
+    staged, errors = load_staging(spark, path, "csv")
+    assert sorted(map(tuple, staged.collect()), key=str) == sorted(rows, key=str)
+    assert errors.first()[0] == 0
+
+
+def test_unparsable_fields_are_counted(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="custflow-staged-"), "csv")
+    spark.createDataFrame([("1", "A", "x", "many", "soon", "", None, "", "2024-05-01 09:30:00")],
+                          ", ".join(f"`{f.name}` string" for f in STAGING_SCHEMA.fields)).write.option("header", True).csv(path)
+    staged, errors = load_staging(spark, path, "csv")
+    row = staged.first()
+    assert (row["Quantity"], row["InvoiceDate"], row["UnitPrice"], row["CustomerID"]) == (None,) * 4
+    assert errors.first()[0] == 2

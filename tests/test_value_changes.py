@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from custflow.operators import value
+from custflow.operators.targeting import churn_calibration
 from custflow.plans import value_jobs, warehouse_jobs
 from custflow.sources.tables import WAREHOUSE_TABLES
 
@@ -27,6 +28,21 @@ def test_customer_value_is_purchases_times_order_value(spark, sf0001):
         assert (values[f"clv_{months}"] - expected.reindex(values.index)).abs().max() < 1e-9
 
 
+def test_value_mart_keeps_customers_without_segment(spark):
+    values = spark.createDataFrame([(1, 10.0, 20.0, 1.0, 2.0, 10.0), (2, None, math.nan, 0.5, 0.9, None)],
+                                   "customer_id long, clv_6m double, clv_12m double, predicted_purchases_6m double, "
+                                   "predicted_purchases_12m double, predicted_avg_value double")
+    segments = spark.createDataFrame([(1, "Loyal", 3), (3, "Lost", 1)], "customer_id long, segment string, frequency int")
+    mart = value.clv_mart(values, segments)
+    assert mart.columns == [*values.columns, "segment"]
+    assert {r[0]: (r["clv_6m"], r["segment"]) for r in mart.collect()} == {1: (10.0, "Loyal"), 2: (None, None)}
+
+
+def test_calibration_counts_customers_without_label(spark):
+    scores = spark.createDataFrame([(i, 0.5, 1 if i % 2 else None) for i in range(20)], "customer_id long, churn_prob double, churn_label int")
+    assert {r["observed_churn_rate"] for r in churn_calibration(scores).collect()} == {0.5}
+
+
 def test_created_warehouse_is_empty_and_typed(spark, sf0001):
     for _ in range(2):
         rows = warehouse_jobs.run_create_warehouse(spark, sf0001, "created_warehouse").collect()
