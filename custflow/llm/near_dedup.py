@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custflow.llm.components import connected_components
-from custflow.llm.rows import read_documents, store_with_row_ids
+from custflow.llm.rows import read_documents, store_bucketed_by_row_id
 from custflow.llm.shingles import WordHasher, mix, shingle_sets
 from custflow.session import cut_lineage
 
@@ -225,12 +225,12 @@ def near_copy_report(docs: DataFrame, percent: int = 80) -> DataFrame:
     kept. Documents without words are linked with nothing. Of repeated rows
     with one doc_id a single one is kept; a NULL doc_id is kept last.
     """
-    return find_near_copies(store_with_row_ids(docs), percent).drop("row_id")
+    return find_near_copies(store_bucketed_by_row_id(docs), percent).drop("row_id")
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document left of each group of near copies, all columns unchanged."""
-    stored = store_with_row_ids(docs)
+    stored = store_bucketed_by_row_id(docs)
     dropped = find_near_copies(stored, percent).where(~F.col("kept")).select("row_id")
     return stored.join(dropped, "row_id", "left_anti").select("doc.*")
 

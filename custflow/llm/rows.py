@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from custflow.session import cut_lineage
+from custflow.session import cut_lineage, new_shared_path
 
 # A word is a run of anything but blank, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -28,6 +30,23 @@ def store_with_row_ids(docs: DataFrame) -> DataFrame:
     return cut_lineage(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("doc")))
 
 
+def store_bucketed_by_row_id(docs: DataFrame) -> DataFrame:
+    """Like ``store_with_row_ids``, dealt to buckets by ``row_id``: joins on it leave the stored rows where they are.
+
+    Only a catalog table can carry buckets. It is taken out of the catalog at
+    once; its files stay, like those of other stored copies.
+    """
+    spark = docs.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"bucketed_rows_{uuid.uuid4().hex}"
+    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("doc"))
+    (rows.repartition(buckets, "row_id").write.bucketBy(buckets, "row_id").option("compression", "zstd")
+     .option("path", new_shared_path(spark)).format("parquet").saveAsTable(name))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def running_total(rows: DataFrame, group: str, key: str, ties: list[str], amount: Column, out: str) -> DataFrame:
     """Add ``out``: the total of ``amount`` over the earlier rows of the same ``group``, the row itself excluded.
 
