@@ -22,10 +22,12 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custflow.llm.components import connected_components
+from custflow.llm.pieces import meet_in_pieces, whole_groups
 from custflow.llm.rows import read_documents, store_bucketed_by_row_id
 from custflow.llm.shingles import WordHasher, mix, shingle_sets
 from custflow.session import cut_lineage
@@ -41,6 +43,8 @@ LEAST_AGREEMENT = 0.08
 CHUNK = 2_000
 # Shingles are counted by the top bits of their hash. The counts only order them: coarse ones cost time, never a link.
 COUNT_BITS = 18
+# Entries of a list that one task takes at a time; longer lists are compared piece by piece.
+PIECE = 8192
 # Pairs of one list that are tested at once.
 PAIR_BLOCK = 1 << 20
 
@@ -147,21 +151,35 @@ def _rarest(batches: Iterator[pd.DataFrame], counts: np.ndarray, percent: int) -
         yield pd.DataFrame({"node": batch["row_id"], "root": batch["root"], "size": sizes, "starts": starts})
 
 
-def _crossing_pairs(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
-    """Pairs from different groups whose sets can reach ``percent``, given where the shared shingle stands in both."""
-    for batch in batches:
-        for node, root, size, at in zip(batch["node"], batch["root"], batch["size"], batch["at"]):
-            groups, members = np.unique(root, return_counts=True)
-            largest = root == groups[members.argmax()]
-            left = (100 + percent) * (size - at)  # the overlap is at most what follows the first shared shingle
-            outer = np.flatnonzero(~largest)
-            step = max(1, PAIR_BLOCK // len(node))
-            for i in range(0, len(outer), step):
-                x = outer[i:i + step, None]
-                needed = percent * (size[x] + size)
-                a, b = np.nonzero((root[x] != root) & (left[x] >= needed) & (left >= needed) & (largest | (node[x] > node)))
-                if len(a):
-                    yield pd.DataFrame({"node": node[b], "centre": node[x[a, 0]]})
+def _pairs_of_list(node: np.ndarray, root: np.ndarray, size: np.ndarray, at: np.ndarray, second: np.ndarray, percent: int) -> Iterator[pd.DataFrame]:
+    """Pairs (node, centre) from different groups whose sets can reach ``percent``; columns are sorted by set size."""
+    groups, members = np.unique(root, return_counts=True)
+    largest = root == groups[members.argmax()]
+    two_pieces = second.any()
+    left = (100 + percent) * (size - at)  # the overlap is at most what follows the first shared shingle
+    outer = np.flatnonzero(~largest)
+    step = min(256, max(1, PAIR_BLOCK // len(node)))
+    for i in range(0, len(outer), step):
+        x = outer[i:i + step, None]
+        # Sets of less similar sizes cannot reach it.
+        near = slice(np.searchsorted(size, percent * size[x[0, 0]] / 100), np.searchsorted(size, 100 * size[x[-1, 0]] / percent, side="right"))
+        needed = percent * (size[x] + size[near])
+        fits = (root[x] != root[near]) & (left[x] >= needed) & (left[near] >= needed) & (largest[near] | (node[x] > node[near]))
+        if two_pieces:
+            fits &= second[x] != second[near]
+        a, b = np.nonzero(fits)
+        if len(a):
+            yield pd.DataFrame({"node": node[near][b], "centre": node[x[a, 0]]})
+
+
+def _crossing_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for rows in whole_groups(batches):
+        order = np.lexsort((rows["size"], rows["group"]))
+        group, *columns = [rows[c][order] for c in ("group", "node", "root", "size", "at", "second")]
+        edges = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
+        pairs = [p for start, end in zip(edges[:-1], edges[1:]) for p in _pairs_of_list(*[c[start:end] for c in columns], percent)]
+        if pairs:
+            yield pa.RecordBatch.from_pandas(pd.concat(pairs).drop_duplicates(), preserve_index=False)
 
 
 def remaining_pairs(shared: DataFrame, roots: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -172,18 +190,16 @@ def remaining_pairs(shared: DataFrame, roots: DataFrame, texts: DataFrame, perce
     the first of them in any common order has k - 1 others behind it in both.
     """
     placed = shared.join(roots, shared["node"] == roots["a"], "left").select("value", "node", F.coalesce("b", "node").alias("root"))
-    several = F.array_min("members.root") < F.array_max("members.root")
-    unsettled = (placed.groupBy("value").agg(F.collect_list(F.struct("node", "root")).alias("members")).where(several)
-                 .select(F.explode("members").alias("member")).select(F.col("member.node").alias("row_id"), "member.root").distinct())
+    several = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("value")
+    unsettled = placed.join(several, "value").select(F.col("node").alias("row_id"), "root").distinct()
     sets = cut_lineage(texts.join(unsettled, "row_id"))
     counted = sets.select("text").mapInPandas(_count_shingles, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(1 << COUNT_BITS, np.int64)
     counts[counted["slot"].to_numpy(np.int64)] = counted["n"]
-    starts = sets.mapInPandas(partial(_rarest, counts=counts, percent=percent), "node long, root long, size long, starts array<long>")
-    lists = (starts.select("node", "root", "size", F.posexplode("starts").alias("at", "value")).groupBy("value")
-             .agg(F.collect_list(F.struct("node", "root", "size", F.col("at").cast("long").alias("at"))).alias("members")).where(several))
-    return (lists.select("members.node", "members.root", "members.size", "members.at")
-            .mapInPandas(partial(_crossing_pairs, percent=percent), "node long, centre long").distinct())
+    starts = cut_lineage(sets.mapInPandas(partial(_rarest, counts=counts, percent=percent), "node long, root long, size long, starts array<long>"))
+    entries = starts.select("node", "root", "size", F.posexplode("starts").alias("at", "value"))
+    return (meet_in_pieces(entries, "value", "node", PIECE, differ="root")
+            .mapInArrow(partial(_crossing_pairs, percent=percent), "node long, centre long").distinct())
 
 
 def find_near_copies(stored: DataFrame, percent: int) -> DataFrame:

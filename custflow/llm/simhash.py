@@ -26,13 +26,14 @@ from xxhash import xxh64_intdigest
 
 from custflow.llm.components import connected_components
 from custflow.llm.metric_forest import MetricForest, merge_groups
+from custflow.llm.pieces import meet_in_pieces, whole_groups
 from custflow.llm.rows import read_documents
 from custflow.session import cut_lineage
 
 SEED = 42
 # Members of a shard that one tree holds; a larger shard is cut into such pieces.
 PIECE = 2048
-# Shingles hashed before their bits are counted; shard members searched at once.
+# Shingles hashed before their bits are counted.
 _BLOCK = 1 << 16
 
 
@@ -67,27 +68,11 @@ def block_masks(distance: int, blocks: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Columns of the sorted input in runs of about ``_BLOCK`` rows that end where a shard ends."""
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += len(batch)
-        if rows >= _BLOCK:
-            table = pa.Table.from_batches(held)
-            shard = table["shard"].to_numpy()
-            end = int(np.searchsorted(shard, shard[-1]))
-            if end:
-                yield tuple(c.to_numpy() for c in table.slice(0, end).columns)
-            held, rows = table.slice(end).to_batches(), rows - end
-    if rows:
-        yield tuple(c.to_numpy() for c in pa.Table.from_batches(held).columns)
-
-
 def _links(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
     """One link for each member that is within ``distance`` of earlier ones, directly or through others."""
-    for shard, second, value in _whole_shards(batches):
-        forest = MetricForest(shard, value.view(np.uint64), ~second)
+    for rows in whole_groups(batches):
+        second, value = rows["second"], rows["fingerprint"]
+        forest = MetricForest(rows["group"], value.view(np.uint64), ~second)
         two_pieces = np.logical_or.reduceat(second, np.unique(forest.root))
         inner = ~np.repeat(two_pieces, np.unique(forest.root, return_counts=True)[1])
         label = np.arange(len(value))
@@ -106,14 +91,7 @@ def near_fingerprints(distinct: DataFrame, distance: int = 4, blocks: int = 6) -
     masks = F.array(*[F.lit(m).cast("long") for m in block_masks(distance, blocks)])
     dealt = distinct.select("fingerprint", F.posexplode(masks).alias("choice", "mask")).select(
         "fingerprint", F.xxhash64("choice", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("key"))
-    sizes = dealt.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / PIECE).alias("pieces"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    placed = dealt.join(sizes, "key").withColumn("own", F.pmod(F.xxhash64("fingerprint"), F.col("pieces")))
-    # A member meets every piece of its shard: as part of the tree in the tasks of later pieces, as a query in those of earlier ones.
-    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
-    searched = met.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("shard"),
-                          (F.col("own") > F.col("other")).alias("second"), "fingerprint")
-    return (searched.repartition("shard").sortWithinPartitions("shard", "second", "fingerprint")
-            .mapInArrow(partial(_links, distance=distance), "a long, b long"))
+    return meet_in_pieces(dealt, "key", "fingerprint", PIECE).mapInArrow(partial(_links, distance=distance), "a long, b long")
 
 
 def fingerprint_groups(docs: DataFrame, words: int = 4, distance: int = 4, blocks: int = 6) -> DataFrame:

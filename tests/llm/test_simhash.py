@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from custflow.llm import simhash
+from custflow.llm import pieces, simhash
 from custflow.llm.metric_forest import MetricForest
 
 
@@ -65,7 +65,7 @@ def test_groups_equal_brute_force(spark):
 def test_search_loses_no_link(spark, monkeypatch, piece, block):
     """Made-up fingerprints: one large family in which neighbours differ by few bits, and scattered ones."""
     monkeypatch.setattr(simhash, "PIECE", piece)
-    monkeypatch.setattr(simhash, "_BLOCK", block)
+    monkeypatch.setattr(pieces, "_BLOCK", block)
     random.seed(piece)
     values = {random.getrandbits(64) for _ in range(300)} | {0, (1 << 64) - 1}
     centre = random.getrandbits(64)
