@@ -1,10 +1,10 @@
 """Exact deduplication by merging sorted digest runs in a tree.
 
-Every input partition yields a run: one entry per distinct text digest with the
-document to keep and the number of copies. Neighbouring runs are merged, then
-the merged runs, until one entry per text is left. Copies vanish at the first
-level that sees two of them, so a text that makes up a third of the corpus
-reaches any one task only as one entry per run.
+Every input partition yields a sorted run: one entry per distinct text digest
+with the document to keep and the number of copies. Each round merges groups of
+eight neighbouring runs, until one run is left. Copies vanish in the first round
+that sees two of them, so a text that makes up a third of the corpus reaches any
+one task only as one entry per run.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from custflow.llm.rows import read_documents, store_with_row_ids
 from custflow.session import cut_lineage
 
-# Leaf runs are numbered below FAN_IN ** LEVELS; each level merges FAN_IN runs into one.
-FAN_IN, LEVELS = 64, 2
+# Runs that one round merges into one.
+FAN_IN = 8
 
 
 def digest_rows(docs: DataFrame, row_id: Column, doc_id: Column, text: Column) -> DataFrame:
@@ -25,7 +25,7 @@ def digest_rows(docs: DataFrame, row_id: Column, doc_id: Column, text: Column) -
     return cut_lineage(
         docs.select(row_id.alias("row_id"), doc_id.alias("doc_id"), F.sha2(text, 256).alias("text_sha256"),
                     F.octet_length(text).alias("n_bytes"), F.xxhash64(text).alias("check"),
-                    (F.spark_partition_id() % FAN_IN ** LEVELS).alias("run"))
+                    F.spark_partition_id().alias("run"))
         .sortWithinPartitions("text_sha256"))
 
 
@@ -45,10 +45,13 @@ def merge_runs(digests: DataFrame, keep: str = "smallest") -> DataFrame:
     same_text = ["text_sha256", "n_bytes", "check"]
     runs = digests.select("run", *same_text, F.struct(has_id.alias("rank"), "doc_id", "row_id").alias("keeper"),
                           F.lit(1).cast("long").alias("copies"))
-    for _ in range(LEVELS):
+    left = (digests.agg(F.max("run")).first()[0] or 0) + 1
+    while True:
+        left = -(-left // FAN_IN)
         runs = (runs.withColumn("run", F.floor(F.col("run") / FAN_IN))
                 .groupBy("run", *same_text).agg(pick("keeper").alias("keeper"), F.sum("copies").alias("copies")))
-    return runs.drop("run")
+        if left == 1:
+            return runs.drop("run")
 
 
 def find_copies(digests: DataFrame, keep: str = "smallest") -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -37,20 +38,37 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# White space as the pattern understands it, in runs so long that its look-ahead would run out of stack.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
 @lru_cache(maxsize=1)
-def byte_level_encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The vocabulary of a rank file; one per worker process."""
+def byte_level_encodings(ranks: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+    """The vocabulary of a rank file, once for texts and once for single words of any length; one pair per worker process."""
     lines = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, special_tokens=SPECIAL_TOKENS,
-                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in lines})
+    tokens = {base64.b64decode(token): int(rank) for token, rank in lines}
+    return (tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, special_tokens=SPECIAL_TOKENS, mergeable_ranks=tokens),
+            tiktoken.Encoding("byte-level-word", pat_str=r"(?s:.+)", special_tokens={}, mergeable_ranks=tokens))
+
+
+def token_ids(text: str, ranks: bytes) -> list[int]:
+    """The tokens of ``text``. Very long runs of white space are cut out as the words that the pattern makes of them."""
+    texts, words = byte_level_encodings(ranks)
+    ids, at = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end()
+        if end < len(text) and not text.startswith(tuple(SPECIAL_TOKENS), end):
+            end -= 1  # the last blank belongs to what follows
+        ids += texts.encode(text[at:run.start()], allowed_special="all") + words.encode(text[run.start():end])
+        at = end
+    return ids + texts.encode(text[at:], allowed_special="all")
 
 
 def _pieces(batches: Iterator[pd.DataFrame], ranks: bytes, window: int) -> Iterator[pd.DataFrame]:
-    encode = partial(byte_level_encoding(ranks).encode, allowed_special="all")
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            ids = np.array([*encode(text or ""), END_TOKEN], "<u4")
+            ids = np.array([*token_ids(text or "", ranks), END_TOKEN], "<u4")
             n = len(ids)
             rows += [(doc_id, at, min(window, n - at), zlib.crc32(ids[at:at + window]), n) for at in range(0, n, window)]
         yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])

@@ -82,22 +82,31 @@ def shard_report(docs: DataFrame, shards: Sequence[Shard] = EIGHT_SHARDS) -> Dat
 
     Returns doc_id, size (UTF-8 bytes plus one), text_crc32, law ("key"),
     shard, slot (gapless from 0 in each shard) and grown_shard. Repeated ids
-    share a shard. Documents without an id are placed by their text.
+    share a shard, and so do all documents without an id.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    by_text = F.xxhash64(F.lit("text"), text)
+    # Slots follow a hash that also spreads documents without an id over many sorts.
+    order = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit("text"), text)).otherwise(_id_key("doc_id"))
     rows = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-                       F.when(F.col("doc_id").isNull(), by_text).otherwise(_id_key("doc_id")).alias("key"))
+                       _id_key("doc_id").alias("key"), order.alias("order"))
     placed = add_shard_column(add_shard_column(rows, "key", shards, "shard"), "key", add_shard(shards), "grown_shard")
-    slots = running_total(cut_lineage(placed), "shard", "key", ["doc_id", "size", "text_crc32"],
+    slots = running_total(cut_lineage(placed), "shard", "order", ["doc_id", "size", "text_crc32"],
                           F.lit(1).cast("long"), "slot")
     return slots.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 
-def write_shards(docs: DataFrame, path: str, shards: Sequence[Shard] = EIGHT_SHARDS) -> None:
-    """Write ``docs`` below ``path``, one folder ``shard=N`` per shard; the documents need a doc_id."""
-    keyed = docs.withColumn("_key", _id_key("doc_id"))
-    add_shard_column(keyed, "_key", shards, "shard").drop("_key").write.partitionBy("shard").parquet(path)
+def write_shards(docs: DataFrame, path: str, shards: Sequence[Shard] = EIGHT_SHARDS) -> str:
+    """Write ``docs`` below ``path``, one folder ``shard=N`` per shard, and return the name of that column.
+
+    It is ``shard``, followed by underscores if ``docs`` has such a column. All
+    documents without a doc_id share a shard.
+    """
+    name = "shard"
+    while name in (c.lower() for c in docs.columns):
+        name += "_"
+    rows = docs.select(F.struct("*").alias("doc"), _id_key("doc_id").alias("key"))
+    add_shard_column(rows, "key", shards, name).select("doc.*", name).write.partitionBy(name).parquet(path)
+    return name
 
 
 def run_shard_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from custflow.llm import packing
 
 TEXTS = ["a b c", "", None, "Two  blanks, a\nline\n\nbreak ", " lead", "<|endoftext|> it's naïve 123 \t x", "word " * 5000,
-         "zero\0byte in it", "日本語 текст 😀 ok"]
+         "zero\0byte in it", "日本語 текст 😀 ok", "a" + " " * 1_000_000 + "b", "\n" * 1_000_001 + "<|endoftext|>"]
 
 
 def reference_ids(text: str | None) -> list[int]:

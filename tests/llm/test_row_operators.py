@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import zlib
 from collections import Counter, defaultdict
 
@@ -96,3 +97,19 @@ def test_heavier_subtree_attracts_rows_without_other_moves(spark):
     heavier = tuple(s._replace(weight=3.0) if s.shard == 7 else s for s in lighter)
     moved = sharding.add_shard_column(sharding.add_shard_column(ids, "id", lighter, "old"), "id", heavier, "new").where("old <> new").collect()
     assert moved and all(r["new"] >= 4 for r in moved)
+
+
+def test_written_shards_keep_all_columns(spark):
+    docs = spark.createDataFrame([(i if i % 5 else None, f"text {i}", "old") for i in range(200)], "doc_id long, text string, shard string")
+    path = f"{tempfile.mkdtemp(prefix='custflow-shards-')}/out"
+    name = sharding.write_shards(docs, path)
+    back = spark.read.parquet(path)
+    assert name == "shard_" and sorted(map(tuple, back.drop(name).collect()), key=str) == sorted(map(tuple, docs.collect()), key=str)
+    expected = {r["doc_id"]: r["shard"] for r in sharding.shard_report(docs).collect()}
+    assert {r["doc_id"]: r[name] for r in back.collect()} == expected
+    assert back.where("doc_id is null").select(name).distinct().count() == 1
+
+
+def test_runs_merge_over_several_rounds(spark):
+    docs = spark.createDataFrame([(i, f"t{i % 7}") for i in range(200)], "doc_id long, text string").repartition(70)
+    assert {(r["keep_id"], r["group_size"]) for r in exact_dedup.dedup_report(docs).collect()} == {(i, len(range(i, 200, 7))) for i in range(7)}
