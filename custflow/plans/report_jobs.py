@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custflow.operators import cohorts, returning, returns, warehouse
+from custflow.operators.recommendations import recommend_products
 from custflow.operators.reports import segment_changes, segment_profile, table_profile
 from custflow.operators.rfm import as_of_value, customer_rfm
 from custflow.plans.common import fact_from_dir
+from custflow.sources import tables
 from custflow.sources.staging import read_lines, read_table
 from custflow.operators import cleaning
 
@@ -90,3 +92,11 @@ def run_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely customers are to order again within any number of days."""
     fact = fact_from_dir(spark, data_dir)
     return returning.return_curve(returning.order_waits(warehouse.customer_daily(fact), as_of_value(fact)))
+
+
+def run_product_recommendations(spark: SparkSession, data_dir: str, database: str = tables.DEFAULT_DATABASE) -> DataFrame:
+    """Ten products for every customer, learned from all but the last 60 days; ``mart_recommendation_hits`` says how many were bought since."""
+    fact = fact_from_dir(spark, data_dir)
+    recommended, hits = recommend_products(fact, F.date_sub(as_of_value(fact), 60))
+    tables.replace_table(hits, "mart_recommendation_hits", database)
+    return recommended
