@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custflow.operators import value, value_fit
+from custflow.operators.percentiles import daily_summaries, range_percentiles
 from custflow.operators.rfm import customer_rfm
 from custflow.plans.common import fact_from_dir
 from custflow.schemas import MONEY_SUM
@@ -185,3 +186,9 @@ def value_backtest(orders: DataFrame, days: int = 180) -> DataFrame:
 
 def run_value_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_backtest(run_order_values(spark, data_dir))
+
+
+def run_order_value_percentiles(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Replace the daily summaries, ``mart_order_value_summaries``, and answer every range of months from them alone."""
+    summaries = daily_summaries(value.order_values(fact_from_dir(spark, data_dir)))
+    return range_percentiles(replace_table(summaries, "mart_order_value_summaries", database))
