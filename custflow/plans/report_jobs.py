@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custflow.operators import cohorts, returning, returns, warehouse
+from custflow.operators.cube import sales_cube
 from custflow.operators.recommendations import recommend_products
 from custflow.operators.reports import segment_changes, segment_profile, table_profile
 from custflow.operators.rfm import as_of_value, customer_rfm
@@ -100,3 +101,7 @@ def run_product_recommendations(spark: SparkSession, data_dir: str, database: st
     recommended, hits = recommend_products(fact, F.date_sub(as_of_value(fact), 60))
     tables.replace_table(hits, "mart_recommendation_hits", database)
     return recommended
+
+
+def run_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_cube(fact_from_dir(spark, data_dir))
