@@ -44,3 +44,9 @@ def money_sum(col: str | Column) -> Column:
 def exact_mean_rounded(total: Column, count: Column, places: int = 4) -> Column:
     """Mean computed in decimal arithmetic and rounded half away from zero."""
     return F.round(total.cast("decimal(38,8)") / count.cast("decimal(20,0)"), places)
+
+
+def array_median(values: Column) -> Column:
+    """Median of an array without NULLs; the mean of the middle two where their number is even."""
+    ordered, n = F.array_sort(values), F.size(values)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from custflow.operators import cohorts, returning, returns, warehouse
 from custflow.operators.cube import sales_cube
 from custflow.operators.recommendations import recommend_products
+from custflow.operators.features import churn_labels
 from custflow.operators.reports import segment_changes, segment_profile, table_profile
+from custflow.operators.revenue import revenue_bridge, unusual_sales_days
+from custflow.operators.revenue_forecast import forecast_error, revenue_forecast
 from custflow.operators.rfm import as_of_value, customer_rfm
+from custflow.operators.sequences import churn_sequences
 from custflow.plans.common import fact_from_dir
 from custflow.sources import tables
 from custflow.sources.staging import read_lines, read_table
@@ -105,3 +109,24 @@ def run_product_recommendations(spark: SparkSession, data_dir: str, database: st
 
 def run_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_cube(fact_from_dir(spark, data_dir))
+
+
+def run_unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unusual_sales_days(fact_from_dir(spark, data_dir))
+
+
+def run_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_bridge(fact_from_dir(spark, data_dir))
+
+
+def run_country_revenue_forecast(spark: SparkSession, data_dir: str, database: str = tables.DEFAULT_DATABASE) -> DataFrame:
+    """Six months per country; ``mart_forecast_error`` compares the backtest with taking last year's months."""
+    forecasts = revenue_forecast(fact_from_dir(spark, data_dir))
+    tables.replace_table(forecast_error(forecasts), "mart_forecast_error", database)
+    return forecasts.drop("last_year")
+
+
+def run_churn_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What churned customers bought, one order after another, before they stayed away."""
+    fact = fact_from_dir(spark, data_dir)
+    return churn_sequences(fact, churn_labels(fact))

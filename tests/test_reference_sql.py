@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from custflow.operators import churn, cleaning, cohorts, cube, features, history, reports, returning, returns, rfm, targeting, value, versions, warehouse
+from custflow.operators import churn, cleaning, cohorts, cube, features, history, reports, returning, returns, revenue, rfm, targeting, value, versions, warehouse
 from custflow.plans import churn_jobs, feature_jobs, mart_jobs, report_jobs, target_jobs, value_jobs, warehouse_jobs
 from custflow.sources import staging
 from custflow.streaming import alerts
@@ -41,6 +41,8 @@ CASES = [
     ("match_cancellations", report_jobs.run_match_cancellations, returns.MATCH_CANCELLATIONS_SQL),
     ("products_bought_together", report_jobs.run_products_bought_together, returns.PRODUCTS_BOUGHT_TOGETHER_SQL),
     ("sales_cube", report_jobs.run_sales_cube, cube.SALES_CUBE_SQL),
+    ("unusual_sales_days", report_jobs.run_unusual_sales_days, revenue.UNUSUAL_SALES_DAYS_SQL),
+    ("revenue_bridge", report_jobs.run_revenue_bridge, revenue.REVENUE_BRIDGE_SQL),
     ("return_curve", report_jobs.run_return_curve, returning.RETURN_CURVE_SQL),
     ("retention_budget", target_jobs.run_retention_budget, targeting.RETENTION_BUDGET_SQL),
     ("untargeted_customers", target_jobs.run_untargeted_customers, targeting.UNTARGETED_CUSTOMERS_SQL),
