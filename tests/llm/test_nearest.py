@@ -30,6 +30,24 @@ def test_exact_search_equals_brute_force(spark, monkeypatch):
     assert len(loose) == len(found)
 
 
+def test_recall_with_relaxed_pruning(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SHARD_ROWS", 2000)
+    monkeypatch.setattr(nearest, "SLICE_ROWS", 90)
+    monkeypatch.setattr(nearest, "LEAF_ROWS", 32)
+    random = np.random.default_rng(9)
+    centres = random.normal(size=(40, 16))
+    vectors = centres[random.integers(40, size=6000)] + 0.3 * random.normal(size=(6000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_vectors(table, F.col("vec_id") % 20 == 0, k=10, factor=1.5).toPandas()
+    assert len(found) == 300 * 10
+    hits = 0
+    for query, rows in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(rows["vec_id"]) & set(np.argsort(-scores)[:10].tolist()))
+    assert hits >= 0.9 * len(found)
+
+
 def test_fewer_candidates_than_asked(spark):
     table = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0, 0.0]), (2, [1.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in nearest.nearest_vectors(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 1.0)]
