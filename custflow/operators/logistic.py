@@ -70,6 +70,20 @@ def _totals(data: DataFrame, betas: list[np.ndarray], scale: np.ndarray, at: int
     return total[:k], total[k:k + d], total[k + d:].reshape(d, d)
 
 
+def _newton_step(hess: np.ndarray, grad: np.ndarray) -> np.ndarray:
+    """Minus the inverse Hessian times the gradient, solved with every column scaled to curvature 1.
+
+    One very large customer makes all others tiny beside the column's maximum,
+    so curvatures differ by many orders of magnitude. Rounding and the small
+    ridge then have to be relative to each column, or the step falls short in
+    the flat ones and the fit never ends.
+    """
+    curvature = np.diag(hess)
+    unit = 1.0 / np.sqrt(np.where(curvature > 0, curvature, 1.0))
+    scaled = hess * np.outer(unit, unit) + 1e-15 * np.eye(len(grad))
+    return -unit * np.linalg.solve(scaled, unit * grad)
+
+
 # Step lengths tried per job. Longer steps help in the exponential-tailed phase
 # of nearly separable data, where plain Newton steps grow only linearly.
 _STEPS = (16.0, 4.0, 2.0, 1.0, 0.5, 0.25)
@@ -113,7 +127,7 @@ def fit_logistic(df: DataFrame, features: str = "features", label: str = "label"
             grad = loss_grad + reg * beta
             hess = loss_hess + np.diag(reg)
             gnorm = float(np.max(np.abs(grad)))
-            step = -np.linalg.solve(hess + 1e-12 * np.eye(d + 1), grad)
+            step = _newton_step(hess, grad)
             decrement = float(-grad @ step)
             if decrement / 2.0 <= tol * max(1.0, abs(f)):
                 # Inside the quadratic region: one more full step reaches machine precision.

@@ -7,9 +7,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from custflow.operators import churn
+from custflow.operators.logistic import fit_logistic
 from custflow.schemas import CHURN_NUMERIC_FEATURES
 
 SCORED = "customer_id bigint, churn_label int, churn_prob double"
@@ -101,6 +103,21 @@ def test_fit_matches_independent_newton(spark):
         assert weights[("country", c)] == pytest.approx(ref[11 + j], rel=1e-6)
 
 
+def test_fit_reaches_optimum_beside_one_huge_customer(spark):
+    """An account far larger than all others must not keep the fit from ending at the minimum."""
+    rng = np.random.default_rng(3)
+    days, spent = rng.integers(0, 121, 2000).astype(float), np.round(rng.gamma(1.0, 300.0, 2000), 2)
+    recent = np.where(days <= 60, np.round(spent * rng.random(2000), 2), 0.0)
+    x, y = np.stack([days, spent, recent], axis=1), (days > 60).astype(int)
+    x[0], y[0] = [0.0, 2.3e9, 4.1e8], 0
+    fit = fit_logistic(spark.createDataFrame([(Vectors.dense(r), int(c)) for r, c in zip(x, y)], ["features", "label"]))
+    z = fit.intercept + x @ fit.weights
+    p = np.exp(-np.logaddexp(0.0, -z))
+    gradient = np.concatenate([[np.sum(p - y)], x.T @ (p - y) + fit.weights])
+    curvature = np.concatenate([[np.sum(p * (1 - p))], (x * x).T @ (p * (1 - p)) + 1.0])
+    assert np.max(gradient ** 2 / curvature) < 1e-9
+
+
 def test_score_with_weights(spark):
     nums = [float(v) for v in range(1, 11)]
     data = _dataset(spark, [(1, *nums, "Spain", 1), (2, *nums, "Chad", 0)])
