@@ -1,10 +1,9 @@
 """Licences of the files of source trees, from their own notices or the nearest directory above.
 
-1. Files and licence texts become sparse TF-IDF vectors. A file's vector is
-   compared with a text's on that text's words alone, so a notice counts
-   wherever it stands in a file of any size: the cosine is 1 if no word of the
-   text is missing.
-2. Texts that reach it are looked up word for word, which tells related
+1. Whole files and licence texts become sparse TF-IDF vectors. A text is likely
+   if its cosine with a file is as high as that of any file of this length that
+   holds it, so a notice counts wherever it stands in a file of any size.
+2. Likely texts are looked up word for word, which tells related
    licences apart. An occurrence within a longer one belongs to the longer text.
 3. Files without a notice take what the licence files in the nearest directory
    above carry. That directory is looked up once per directory, not per file.
@@ -19,7 +18,7 @@ from pyspark.sql.window import Window
 from custflow.session import cut_lineage
 
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying)(\.txt|\.md)?$"
-# Rounding in sums of weights; a missing word lowers the cosine by more.
+# Rounding in sums of weights.
 _SLACK = 1e-9
 
 
@@ -32,20 +31,39 @@ def word_list(spaced: str) -> Column:
     return F.split(F.trim(F.col(spaced)), " ")
 
 
-def text_vectors(texts: DataFrame) -> DataFrame:
-    """TF-IDF vectors of length 1 of ``texts`` (text_id, words): one row (text_id, word, weight) per word."""
-    counts = texts.select("text_id", F.explode(word_list("words")).alias("word")).groupBy("text_id", "word").agg(F.count(F.lit(1)).alias("tf"))
-    rarity = F.log1p(1 / F.count(F.lit(1)).over(Window.partitionBy("word")))
-    length = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("text_id")))
-    return counts.withColumn("raw", F.col("tf") * rarity).select("text_id", "word", (F.col("raw") / length).alias("weight"))
+def rarities(texts: DataFrame) -> DataFrame:
+    """(word, rarity) of the words of ``texts`` (text_id, words): the fewer texts have a word, the more it weighs."""
+    held = texts.select(F.explode(F.array_distinct(word_list("words"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    return held.crossJoin(texts.agg(F.count(F.lit(1)).alias("n"))).select("word", (F.log((1 + F.col("n")) / (1 + F.col("df"))) + 1).alias("rarity"), "n")
+
+
+def tfidf_vectors(documents: DataFrame, key: str, rarity: DataFrame) -> DataFrame:
+    """TF-IDF vectors of ``documents`` (``key``, words): one row (``key``, word, weight, length) per word.
+
+    The weights of a document have length 1; ``length`` is what they were
+    divided by. Words that ``rarity`` doesn't list weigh as ones of no text.
+    """
+    counts = documents.select(key, F.explode(word_list("words")).alias("word")).groupBy(key, "word").agg(F.count(F.lit(1)).alias("tf"))
+    unlisted = rarity.agg(F.coalesce(F.log(1 + F.max("n")) + 1, F.lit(1.0)).alias("unlisted"))
+    raw = counts.join(rarity.drop("n"), "word", "left").crossJoin(unlisted).select(key, "word", (F.col("tf") * F.coalesce("rarity", "unlisted")).alias("raw"))
+    length = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
+    return raw.withColumn("length", length).select(key, "word", (F.col("raw") / F.col("length")).alias("weight"), "length")
 
 
 def likely_texts(files: DataFrame, texts: DataFrame) -> DataFrame:
-    """(row_id, text_id) of the ``texts`` whose cosine with a file, on their own words, is 1."""
-    held = files.select("row_id", F.explode(F.array_distinct(word_list("words"))).alias("word"))
-    cosine = F.sqrt(F.sum(F.col("weight") * F.col("weight")))  # the file's vector has the text's weights where it has the word
-    return (held.join(text_vectors(texts), "word").groupBy("row_id", "text_id").agg(cosine.alias("cosine"))
-            .where(F.col("cosine") >= 1 - _SLACK).select("row_id", "text_id"))
+    """(row_id, text_id) of the ``texts`` (text_id, words) that are as near to a file of ``files`` (row_id, words) as one it holds must be.
+
+    Nearness is the cosine of their TF-IDF vectors. A file that holds a text has
+    each of its words at least as often, so their cosine is at least the text's
+    length divided by the file's: no text that occurs is lost, however much else
+    a file holds.
+    """
+    rarity = rarities(texts)
+    of_files = tfidf_vectors(files, "row_id", rarity).withColumnRenamed("length", "file_length")
+    of_texts = tfidf_vectors(texts, "text_id", rarity).withColumnsRenamed({"weight": "text_weight", "length": "text_length"})
+    return (of_files.join(of_texts, "word").groupBy("row_id", "text_id", "file_length", "text_length")
+            .agg(F.sum(F.col("weight") * F.col("text_weight")).alias("cosine"))
+            .where(F.col("cosine") >= F.col("text_length") / F.col("file_length") * (1 - _SLACK)).select("row_id", "text_id"))
 
 
 def own_licenses(files: DataFrame, texts: DataFrame) -> DataFrame:

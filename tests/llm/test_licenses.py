@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from custflow.llm.licenses import scan_licenses
+from custflow.llm.licenses import likely_texts, scan_licenses
 
 
 def words(text: str | None) -> list[str]:
@@ -71,6 +71,13 @@ def test_given_source_files(spark, data_root, folder):
     assert sorted(map(tuple, scan_licenses(files, texts).collect()), key=str) == want
 
 
+def test_likely_texts_weigh_every_word_of_a_file(spark):
+    """The cosine takes whole vectors: how often a word stands in the file counts, not only whether."""
+    texts = spark.createDataFrame([(1, " a b a "), (2, " b c ")], "text_id long, words string")
+    files = spark.createDataFrame([(1, " b a "), (2, " x a b a x x x x "), (3, " c x b x "), (4, " x ")], "row_id long, words string")
+    assert sorted(map(tuple, likely_texts(files, texts).collect())) == [(2, 1), (3, 2)]
+
+
 def test_empty_tables(spark):
     files = spark.createDataFrame(FILES, "file_id long, path string, content string")
     texts = spark.createDataFrame(TEXTS, "name string, text string")
