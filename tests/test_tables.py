@@ -95,3 +95,12 @@ def test_unparsable_fields_are_counted(spark):
     row = staged.first()
     assert (row["Quantity"], row["InvoiceDate"], row["UnitPrice"], row["CustomerID"]) == (None,) * 4
     assert errors.first()[0] == 2
+
+
+def test_csv_export_keeps_files_small(spark, tmp_path, monkeypatch):
+    """One task with many rows writes several files, which several tasks can read."""
+    monkeypatch.setattr(tables, "_CSV_FILE_ROWS", 2)
+    path = str(tmp_path / "small")
+    assert tables.export_csv(spark.range(5).coalesce(1), path) == 5
+    assert len(list((tmp_path / "small").glob("part-*"))) == 3
+    assert sorted(r["id"] for r in tables.read_exported_csv(spark, path, "id long").collect()) == list(range(5))
