@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from custflow.operators import churn
 from custflow.operators.logistic import fit_logistic
+from custflow.plans import churn_jobs
 from custflow.schemas import CHURN_NUMERIC_FEATURES
 
 SCORED = "customer_id bigint, churn_label int, churn_prob double"
@@ -118,6 +119,21 @@ def test_fit_reaches_optimum_beside_one_huge_customer(spark):
     assert np.max(gradient ** 2 / curvature) < 1e-9
 
 
+def test_fit_and_score_beside_one_huge_customer(spark):
+    """The job fits, reports and scores every customer although one outweighs all others."""
+    rng = np.random.default_rng(4)
+    zeros = [0.0] * (len(CHURN_NUMERIC_FEATURES) - 3)
+    rows = []
+    for i, days in enumerate(rng.choice([*range(51), *range(71, 121)], 1500)):
+        spent = float(np.round(rng.gamma(1.0, 300.0), 2))
+        recent = float(np.round(spent * rng.random(), 2)) if days <= 60 else 0.0
+        rows.append((i, float(days), 1.0, spent, *zeros[1:], recent, "Spain", int(days > 60)))
+    rows[0] = (0, 0.0, 25459.0, 2.3e9, *zeros[1:], 4.1e8, "Spain", 0)
+    scored = churn_jobs.fit_and_score(churn_jobs.add_split(_dataset(spark, rows))).collect()
+    assert sorted(r["customer_id"] for r in scored) == list(range(1500))
+    assert all((r["churn_prob"] >= 0.5) == (r["churn_label"] == 1) for r in scored)
+
+
 def test_score_with_weights(spark):
     nums = [float(v) for v in range(1, 11)]
     data = _dataset(spark, [(1, *nums, "Spain", 1), (2, *nums, "Chad", 0)])
