@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from custflow.operators.history import SEGMENT_HISTORY_SQL
 from custflow.operators.warehouse import FACT_CTE_SQL
+from custflow.session import cut_lineage, right_sized
 
 
 def segment_versions(history: DataFrame) -> DataFrame:
@@ -18,6 +19,8 @@ def segment_versions(history: DataFrame) -> DataFrame:
     for the latest version. Before the first comes a version with segment and
     ``valid_from`` NULL, so every day belongs to exactly one.
     """
+    history = cut_lineage(history.select("customer_id", "segment", "month"))
+    history = right_sized(history, history.count(), keys=["customer_id"])
     in_order = Window.partitionBy("customer_id").orderBy("valid_from")  # one row per month at most
     dated = history.select("customer_id", "segment", F.add_months(F.to_date("month"), 1).alias("valid_from"))
     changes = (dated.withColumn("earlier", F.lag("segment").over(in_order)).where(~F.col("segment").eqNullSafe(F.col("earlier")))
@@ -35,15 +38,17 @@ def version_at(events: DataFrame, versions: DataFrame, key: str, at: str) -> Dat
     NULL for open ends. Each version is filed under every month that it
     touches, which turns the range condition into an equality on key and month:
     a customer with a large share of all events is spread over the calendar,
-    and no event meets versions of other months.
+    and no event meets versions of other months. Events are dealt by that key to
+    as many tasks as their number asks for.
     """
-    first, last = events.agg(F.min(at), F.max(at)).first()
+    first, last, rows = events.agg(F.min(at), F.max(at), F.count(F.lit(1))).first()
     start, end = F.greatest("valid_from", F.lit(first).cast("date")), F.least("valid_to", F.lit(last).cast("date"))
     months = F.sequence(F.trunc(start, "month"), F.trunc(end, "month"), F.expr("interval 1 month"))
     filed = versions.where(start <= end).withColumn("_month", F.explode(months)).withColumnRenamed(key, "_key")
     holds = (F.coalesce(F.col("valid_from") <= F.col(at), F.lit(True)) & F.coalesce(F.col(at) <= F.col("valid_to"), F.lit(True)))
-    matches = (F.col(key) == F.col("_key")) & (F.trunc(F.col(at), "month") == F.col("_month")) & holds
-    return events.join(filed, matches, "left").drop("_key", "_month")
+    matches = (F.col(key) == F.col("_key")) & (F.col("_at_month") == F.col("_month")) & holds
+    dealt = right_sized(events.withColumn("_at_month", F.trunc(at, "month")), rows, 500_000, [key, "_at_month"])
+    return dealt.join(filed, matches, "left").drop("_key", "_month", "_at_month")
 
 
 # DuckDB statement of every dated sale with its customer's segment at that time, over a view ``invoice_lines``.

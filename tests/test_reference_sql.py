@@ -107,3 +107,9 @@ JOB_CASES = [
 def test_job_matches_sql(spark, data_root, folder, name, run, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(run(spark, data_dir), duck_for(data_dir), sql)
+
+
+@pytest.mark.parametrize("run", [report_jobs.run_sales_cube, report_jobs.run_staging_quality_report, mart_jobs.run_segment_at_sale])
+def test_tasks_follow_the_number_of_lines(spark, sf0001, run):
+    """Lines are dealt to a number of tasks that depends on their count, not to the session's fixed number."""
+    assert "REPARTITION_BY_NUM" in run(spark, sf0001)._jdf.queryExecution().toString()
