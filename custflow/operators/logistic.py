@@ -40,7 +40,8 @@ def _batch_sums(betas: list[np.ndarray], scale: np.ndarray, batch: pd.DataFrame,
     y = batch["y"].to_numpy(float)
     design = np.hstack([np.ones((len(y), 1)), x])
     all_z = design @ np.stack(betas, axis=1)
-    losses = np.sum(np.logaddexp(0.0, all_z) - y[:, None] * all_z, axis=0)
+    # Taken from the margin, a sure case adds its tiny loss itself, not the rounding of two large numbers.
+    losses = np.sum(np.logaddexp(0.0, np.where(y[:, None] > 0, -all_z, all_z)), axis=0)
     z = all_z[:, at]
     # Both probabilities come from their own exponential: 1 - p would round to 0 for sure cases.
     e = np.exp(-np.abs(z))
@@ -87,6 +88,9 @@ def _newton_step(hess: np.ndarray, grad: np.ndarray) -> np.ndarray:
 # Step lengths tried per job. Longer steps help in the exponential-tailed phase
 # of nearly separable data, where plain Newton steps grow only linearly.
 _STEPS = (16.0, 4.0, 2.0, 1.0, 0.5, 0.25)
+# A very large customer that the curvature does not show yet, since it is a sure case,
+# may allow only a minute part of a step. Each further try is 20 times shorter.
+_SHORTENINGS = 12
 
 
 def fit_logistic(df: DataFrame, features: str = "features", label: str = "label", penalty: float = 1.0,
@@ -134,7 +138,7 @@ def fit_logistic(df: DataFrame, features: str = "features", label: str = "label"
                 beta, converged = beta + step, True
                 break
             steps, chosen = _STEPS, None
-            for _ in range(3):
+            for _ in range(_SHORTENINGS):
                 cands = [beta + t * step for t in steps]
                 losses, loss_grad, loss_hess = _totals(data, cands, scale, likely)
                 vals = [objective(v, c) for v, c in zip(losses, cands)]

@@ -119,6 +119,22 @@ def test_fit_reaches_optimum_beside_one_huge_customer(spark):
     assert np.max(gradient ** 2 / curvature) < 1e-9
 
 
+def test_fit_reaches_optimum_beside_huge_customers_of_both_labels(spark):
+    """Of two very large accounts one still buys and one has left; only minute parts of a step suit both."""
+    rng = np.random.default_rng(3)
+    days, spent = rng.integers(0, 121, 2000).astype(float), np.round(rng.gamma(1.0, 300.0, 2000), 2)
+    recent = np.where(days <= 60, np.round(spent * rng.random(2000), 2), 0.0)
+    x, y = np.stack([days, spent, recent], axis=1), (days > 60).astype(int)
+    x[0], y[0] = [0.0, 2.3e9, 4.1e8], 0
+    x[1], y[1] = [100.0, 6.0e7, 0.0], 1
+    fit = fit_logistic(spark.createDataFrame([(Vectors.dense(r), int(c)) for r, c in zip(x, y)], ["features", "label"]))
+    z = fit.intercept + x @ fit.weights
+    p = np.exp(-np.logaddexp(0.0, -z))
+    gradient = np.concatenate([[np.sum(p - y)], x.T @ (p - y) + fit.weights])
+    curvature = np.concatenate([[np.sum(p * (1 - p))], (x * x).T @ (p * (1 - p)) + 1.0])
+    assert np.max(gradient ** 2 / curvature) < 1e-9
+
+
 def test_fit_and_score_beside_one_huge_customer(spark):
     """The job fits, reports and scores every customer although one outweighs all others."""
     rng = np.random.default_rng(4)
