@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -20,6 +21,8 @@ from custflow.session import cut_lineage
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying)(\.txt|\.md)?$"
 # Rounding in sums of weights.
 _SLACK = 1e-9
+# Range of the numbers that words are hashed to.
+_WORD_NUMBERS = 1 << 30
 
 
 def spaced_words(text: Column) -> Column:
@@ -31,21 +34,33 @@ def word_list(spaced: str) -> Column:
     return F.split(F.trim(F.col(spaced)), " ")
 
 
+def word_counts(documents: DataFrame, key: str) -> DataFrame:
+    """How often each word stands in each of ``documents`` (``key``, words): one row (``key``, word, tf) per document and distinct word.
+
+    Each word is given as a number, its hash. Words of the same number count as
+    one, in files and texts alike, so a file still has all that a text it holds has.
+    """
+    listed = documents.where(F.col("words").isNotNull()).select(key, word_list("words").alias("listed"))
+    counted = HashingTF(inputCol="listed", outputCol="counts", numFeatures=_WORD_NUMBERS).transform(listed)
+    counts = F.unwrap_udt("counts")
+    return counted.select(key, F.inline(F.arrays_zip(counts["indices"].alias("word"), counts["values"].alias("tf"))))
+
+
 def rarities(texts: DataFrame) -> DataFrame:
     """(word, rarity) of the words of ``texts`` (text_id, words): the fewer texts have a word, the more it weighs."""
-    held = texts.select(F.explode(F.array_distinct(word_list("words"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    held = word_counts(texts, "text_id").groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     return held.crossJoin(texts.agg(F.count(F.lit(1)).alias("n"))).select("word", (F.log((1 + F.col("n")) / (1 + F.col("df"))) + 1).alias("rarity"), "n")
 
 
 def tfidf_vectors(documents: DataFrame, key: str, rarity: DataFrame) -> DataFrame:
-    """TF-IDF vectors of ``documents`` (``key``, words): one row (``key``, word, weight, length) per word.
+    """TF-IDF vectors of ``documents`` (``key``, words; no key twice): one row (``key``, word, weight, length) per distinct word.
 
     The weights of a document have length 1; ``length`` is what they were
     divided by. Words that ``rarity`` doesn't list weigh as ones of no text.
     """
-    counts = documents.select(key, F.explode(word_list("words")).alias("word")).groupBy(key, "word").agg(F.count(F.lit(1)).alias("tf"))
     unlisted = rarity.agg(F.coalesce(F.log(1 + F.max("n")) + 1, F.lit(1.0)).alias("unlisted"))
-    raw = counts.join(rarity.drop("n"), "word", "left").crossJoin(unlisted).select(key, "word", (F.col("tf") * F.coalesce("rarity", "unlisted")).alias("raw"))
+    raw = (word_counts(documents, key).join(rarity.drop("n"), "word", "left").crossJoin(unlisted)
+           .select(key, "word", (F.col("tf") * F.coalesce("rarity", "unlisted")).alias("raw")))
     length = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
     return raw.withColumn("length", length).select(key, "word", (F.col("raw") / F.col("length")).alias("weight"), "length")
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from custflow.llm.licenses import likely_texts, scan_licenses
+from custflow.llm.licenses import likely_texts, scan_licenses, word_counts
 
 
 def words(text: str | None) -> list[str]:
@@ -78,6 +78,15 @@ def test_likely_texts_weigh_every_word_of_a_file(spark):
     assert sorted(map(tuple, likely_texts(files, texts).collect())) == [(2, 1), (3, 2)]
 
 
+def test_words_are_counted_within_each_file(spark, capsys):
+    """One row per distinct word, however often it stands in the file, and no shuffle of the words."""
+    files = spark.createDataFrame([(1, " a b a "), (2, " b " + "a " * 1000), (3, None)], "row_id long, words string")
+    counts = word_counts(files, "row_id")
+    assert sorted((r["row_id"], r["tf"]) for r in counts.collect()) == [(1, 1), (1, 2), (2, 1), (2, 1000)]
+    counts.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_empty_tables(spark):
     files = spark.createDataFrame(FILES, "file_id long, path string, content string")
     texts = spark.createDataFrame(TEXTS, "name string, text string")
