overdue_alerts: work out alerts with window functions, not one Python call per customer

Symptom: overdue_alerts spent 1439 CPU seconds of task time per GB of lines, 1236 of them in Python.
Evidence: nearly all of it was one stage that handed each customer's few purchases and state to Python as data frames of their own: 101 s of tasks for 419,221 rows.
Fix: each batch of the stream adds the latest purchase per customer and loading day to a log, by plain grouping; after the last batch, window functions over that log find the alerts that are due. Later runs look only at customers with new lines and those whose days ran out since the last run.
Effect: at 1 GB of input CPU 1633 -> 233 s, shuffle 0.05 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.83 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 36 -> 159 MB; at 6 GB of input CPU 6292 -> 604 s, shuffle 0.28 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 4.97 GB, longest task 34 -> 9 s, peak JVM execution memory of a task 50 -> 403 MB; with hot keys, at 1 GB of input CPU 1482 -> 222 s, shuffle 0.05 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.82 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 36 -> 159 MB.

@@ -1,104 +1,81 @@
 """Alerts for customers who stay away, from the stream of raw lines.
 
-A stateful query keeps, per customer, which purchase was known from which
-loading day on. Whenever that changes it files the alerts that follow from it
-under the day on which they fall due, and withdraws those that no longer do.
-When a run has read all files, the alerts due by the latest loading day are
-written. Files may therefore be read in any order and in any batches, and
-only customers with new lines cost anything.
+The stream keeps a log of purchases: per customer and loading day, the latest
+purchase among the lines. When a run has read all files, the log tells which
+purchase was known from which day on, and so which alerts are due by the
+latest loading day. Files may therefore be read in any order and in any
+batches. After the first run, only customers with new lines and those who
+fall due since the last run are looked at.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custflow.operators.cleaning import is_clean_line
 from custflow.sources.ledger import committed_paths, read_committed, write_batch_output
 from custflow.streaming.lines import line_stream, stream_root
 
-# Dates travel as days since 1970. The row without a customer carries the latest loading day.
-_LOADED = "is_calendar boolean, customer_id long, loaded long, bought long"
-_STATE = "loaded array<long>, bought array<long>"
-_FILED = "is_calendar boolean, customer_id long, bought long, due long, stands boolean"
-FILED_SCHEMA = "customer_id bigint, last_purchase_date date, alert_date date, stands boolean, due_month date"
-CALENDAR_SCHEMA = "loaded date"
+PURCHASE_SCHEMA = "customer_id bigint, loaded date, bought date"
 ALERT_SCHEMA = "customer_id bigint, last_purchase_date date, alert_date date"
 
 
-def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per customer and loading day, so that a customer with a large share of all lines never fills one task."""
-    schema = pa.schema([("is_calendar", pa.bool_()), ("customer_id", pa.int64()), ("loaded", pa.int64()), ("bought", pa.int64())])
-    for batch in batches:
-        latest = pc.max(batch.column("loaded")).as_py()
-        if latest is None:
-            continue
-        lines = pa.Table.from_batches([batch]).filter(pc.field("customer_id").is_valid() & pc.field("loaded").is_valid())
-        known = lines.group_by(["customer_id", "loaded"]).aggregate([("bought", "max")])
-        yield from pa.table([pa.array([False] * len(known)), known["customer_id"], known["loaded"], known["bought_max"]], schema=schema).to_batches()
-        yield pa.record_batch([[True], [0], [latest], [latest]], schema=schema)
+def _combine(lines: DataFrame) -> DataFrame:
+    """The latest purchase per customer and loading day.
 
+    Lines that are no purchase count for no customer, but their loading days are kept.
+    """
+    bought = F.to_date("InvoiceDate")
+    customer = F.when(is_clean_line() & bought.isNotNull(), F.col("CustomerID"))
+    return (
+        lines.where(F.col("ingested_at").isNotNull())
+        .groupBy(customer.alias("customer_id"), F.to_date("ingested_at").alias("loaded"))
+        .agg(F.max(bought).alias("bought"))
+    )
 
-def alerts_due(known: dict[int, int], away: int) -> dict[int, int]:
-    """Day on which each purchase in ``known`` (loading day -> latest purchase day) leads to an alert, loading days rising.
 
-    A purchase counts from the day it was loaded until a later one is loaded.
-    """
-    days = list(known)
-    due = {bought: max(loaded, bought + away + 1) for loaded, bought in known.items()}
-    replaced = dict(zip(known.values(), days[1:]))
-    return {bought: day for bought, day in due.items() if bought not in replaced or day < replaced[bought]}
+def _track(purchases: DataFrame) -> DataFrame:
+    """The purchases that were a customer's latest known one, and the loading day since when."""
+    so_far = Window.partitionBy("customer_id").orderBy("loaded")
+    known = purchases.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", "loaded", F.max("bought").over(so_far).alias("bought"))
+    return known.groupBy("customer_id", "bought").agg(F.min("loaded").alias("since"))
 
 
-def _track(key: tuple, frames: Iterator[pd.DataFrame], state, away: int) -> Iterator[pd.DataFrame]:
-    is_calendar, customer = key
-    if is_calendar:
-        latest = max(int(frame["loaded"].max()) for frame in frames)
-        yield pd.DataFrame({"is_calendar": [True], "customer_id": [0], "bought": [latest], "due": [latest], "stands": [True]})
-        return
-    before = dict(zip(*state.get)) if state.exists else {}
-    latest = dict(before)
-    for frame in frames:
-        for loaded, bought in zip(frame["loaded"].tolist(), frame["bought"].tolist()):
-            latest[loaded] = max(latest.get(loaded, bought), bought)
-    known: dict[int, int] = {}
-    for loaded in sorted(latest):
-        if not known or latest[loaded] > next(reversed(known.values())):
-            known[loaded] = latest[loaded]
-    if known == before:
-        return
-    state.update((list(known), list(known.values())))
-    old, new = alerts_due(before, away).items(), alerts_due(known, away).items()
-    changes = [(False, customer, b, d, False) for b, d in old - new] + [(False, customer, b, d, True) for b, d in new - old]
-    yield pd.DataFrame(changes, columns=["is_calendar", "customer_id", "bought", "due", "stands"]).astype(
-        {"is_calendar": bool, "customer_id": "int64", "bought": "int64", "due": "int64", "stands": bool})
+def alerts_due(known: DataFrame, away: int) -> DataFrame:
+    """The alerts that ``known`` purchases lead to, those of days to come included.
+
+    A purchase counts from the day it was loaded until a later one is loaded.
+    """
+    replaced = F.lead("since").over(Window.partitionBy("customer_id").orderBy("since"))
+    due = F.greatest("since", F.date_add("bought", away + 1))
+    return (
+        known.select("customer_id", F.col("bought").alias("last_purchase_date"), due.alias("alert_date"), replaced.alias("_replaced"))
+        .where(F.col("_replaced").isNull() | (F.col("alert_date") < F.col("_replaced")))
+        .drop("_replaced")
+    )
 
 
-def _write_due_alerts(spark: SparkSession, root: str) -> None:
+def _write_due_alerts(spark: SparkSession, root: str, away: int) -> None:
     """Write the alerts that fell due since the last run, those of lines that arrived late included.
 
     A batch of alerts has the number of the last batch of lines that it covers,
     so a run that was stopped here writes the same batch again and it counts once.
     """
     done = max((batch for batch, _ in committed_paths(spark, root, "alerts")), default=-1)
-    last = max((batch for batch, _ in committed_paths(spark, root, "filed")), default=-1)
+    last = max((batch for batch, _ in committed_paths(spark, root, "purchases")), default=-1)
     if last <= done:
         return
-    calendar = read_committed(spark, root, "calendar", CALENDAR_SCHEMA)
-    today, covered = calendar.agg(F.max("loaded"), F.max(F.when(F.col("batch_id") <= done, F.col("loaded")))).first()
-    filed = read_committed(spark, root, "filed", FILED_SCHEMA).where(F.col("alert_date") <= F.lit(today))
-    if covered is not None:  # only newly due days, and what new lines say about earlier ones
-        filed = filed.where((F.col("due_month") >= F.trunc(F.lit(covered), "month")) | (F.col("batch_id") > done))
-    alert = ["customer_id", "last_purchase_date", "alert_date"]
-    standing = filed.groupBy(*alert).agg(F.max_by("stands", "batch_id").alias("stands")).where("stands").select(*alert)
+    purchases = read_committed(spark, root, "purchases", PURCHASE_SCHEMA)
+    today, covered = purchases.agg(F.max("loaded"), F.max(F.when(F.col("batch_id") <= done, F.col("loaded")))).first()
+    if covered is not None:  # without new lines, only a purchase whose days ran out since then leads to a new alert
+        ran_out = F.date_add("bought", away + 1)
+        concerned = purchases.where((F.col("batch_id") > done) | ((ran_out > F.lit(covered)) & (ran_out <= F.lit(today))))
+        purchases = purchases.join(concerned.select("customer_id").distinct(), "customer_id", "left_semi")
+    due = alerts_due(_track(purchases), away).where(F.col("alert_date") <= F.lit(today))
     written = overdue_alerts(spark, root).select("customer_id", "last_purchase_date")
-    write_batch_output(standing.join(written, ["customer_id", "last_purchase_date"], "left_anti"), root, "alerts", last)
+    write_batch_output(due.join(written, ["customer_id", "last_purchase_date"], "left_anti"), root, "alerts", last)
 
 
 def overdue_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -116,26 +93,13 @@ def alert_overdue_customers(spark: SparkSession, source_dir: str, root: str, awa
     loaded after the alert leaves it standing. Returns all alerts of this and
     earlier runs.
     """
-    stream = line_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    bought = F.to_date("InvoiceDate")
-    purchases = stream.select(
-        F.when(is_clean_line() & bought.isNotNull(), F.col("CustomerID")).alias("customer_id"),
-        F.unix_date(F.to_date("ingested_at")).cast("long").alias("loaded"), F.unix_date(bought).cast("long").alias("bought"))
-    filed = purchases.mapInArrow(_combine, _LOADED).groupBy("is_calendar", "customer_id").applyInPandasWithState(
-        partial(_track, away=away), _FILED, _STATE, "append", "NoTimeout")
-
     def commit(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        day = F.date_from_unix_date(F.col("due").cast("int"))
-        write_batch_output(batch.where("is_calendar").select(day.alias("loaded")), root, "calendar", batch_id)
-        write_batch_output(batch.where("not is_calendar").select(
-            "customer_id", F.date_from_unix_date(F.col("bought").cast("int")).alias("last_purchase_date"), day.alias("alert_date"),
-            "stands", F.trunc(day, "month").alias("due_month")), root, "filed", batch_id, partition_by=["due_month"])
-        batch.unpersist()
-
-    (filed.writeStream.outputMode("append").foreachBatch(commit).option("checkpointLocation", f"{root}/_checkpoint")
+        write_batch_output(_combine(batch), root, "purchases", batch_id)
+
+    stream = line_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    (stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{root}/_checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
-    _write_due_alerts(spark, root)
+    _write_due_alerts(spark, root, away)
     return overdue_alerts(spark, root)
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import shutil
 import tempfile
 from decimal import Decimal
 
+import duckdb
 import pytest
 
 from custflow.schemas import STAGING_SCHEMA
@@ -72,3 +74,28 @@ def test_each_alert_is_written_once_over_several_runs(spark, load_files, monkeyp
             got = found(alerts.alert_overdue_customers(spark, folder, root))
             assert len(got) == len(set(got)) and set(got) <= EXPECTED
     assert got == sorted(EXPECTED) == found(alerts.alert_overdue_customers(spark, folder, root))
+
+
+def test_a_run_per_file_finds_the_alerts_of_one_run_over_all(spark):
+    """Customers fall due without new lines, buy again, and are loaded late; lines repeat and lack values."""
+    folder, root, at_once = (tempfile.mkdtemp(prefix=f"custflow-{kind}-") for kind in ("arrive", "alerts", "once"))
+    pick = random.Random(5)
+    for i in range(5):  # lines made up for the test, loaded over 50 days a file
+        days = [(D(2024, 1, 1) + dt.timedelta(i * 50 + pick.randrange(50)), pick.choice([0, 1, 1, 20, 90])) for _ in range(60)]
+        rows = [line(pick.choice([None, *range(25)]), pick.choice([None, *[loaded - dt.timedelta(late)] * 9]), loaded, pick.choice([1, 1, 1, -1]))
+                for loaded, late in days]
+        written = f"{folder}/part{i}"
+        spark.createDataFrame(rows + rows[:5], STAGING_SCHEMA).coalesce(1).write.parquet(written)
+        part = next(f for f in os.listdir(written) if f.endswith(".parquet"))
+        shutil.copy(f"{written}/{part}", f"{folder}/invoice_lines_{i}.parquet")
+        got = found(alerts.alert_overdue_customers(spark, folder, root))
+    expected = [tuple(r) for r in duckdb.connect().sql(
+        f"WITH invoice_lines AS (FROM read_parquet('{folder}/invoice_lines_*.parquet')) SELECT * FROM ({alerts.OVERDUE_ALERTS_SQL})").fetchall()]
+    assert len(got) > 25 and got == sorted(expected) == found(alerts.alert_overdue_customers(spark, folder, at_once))
+
+
+def test_alerts_of_all_customers_come_from_one_shuffle_without_python_workers(spark):
+    purchases = spark.createDataFrame([(1, D(2024, 1, 2), D(2024, 1, 1))], alerts.PURCHASE_SCHEMA)
+    plan = alerts.alerts_due(alerts._track(purchases), 60)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Pandas" not in plan and "Arrow" not in plan
