load_staging: count unparsable fields while the lines are stored

Symptom: load_staging parsed every CSV file twice, once to count fields that do not parse and once to store the lines.
Evidence: 20.9 million rows were read for 5.2 million lines; the count had a stage of its own that parsed all files (11 s of tasks).
Fix: load_staging takes an Observation that holds the count as soon as the lines are written; the separate one-row frame is still returned for callers who want the count alone.
Effect: at 1 GB of input CPU 897 -> 757 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 14.38 -> 8.03 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4315 -> 3463 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 91.61 -> 50.87 GB, longest task 30 -> 54 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 866 -> 702 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 14.39 -> 8.04 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from custflow.schemas import STAGING_SCHEMA
@@ -26,7 +26,8 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(STAGING_SCHEMA).parquet(table_path(data_dir, "invoice_lines"))
 
 
-def load_staging(spark: SparkSession, path: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
+def load_staging(spark: SparkSession, path: str, fmt: str = "parquet",
+                 unparsable: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """Read raw line files with the fixed staging schema; never infer types.
 
     CSV files must have a header row. An empty field is NULL, and "" is empty
@@ -35,10 +36,15 @@ def load_staging(spark: SparkSession, path: str, fmt: str = "parquet") -> tuple[
     with ``try_cast``, so a field that does not parse becomes NULL instead of
     failing the load. Returns the typed lines and a one-row frame
     ``unparsable_fields`` counting such fields.
+
+    That frame reads the files for itself. Who stores the lines anyway can pass
+    ``unparsable`` instead: it holds the same count under the same name once
+    they are written, so the files are parsed once.
     """
     if fmt == "parquet":
         typed = spark.read.schema(STAGING_SCHEMA).parquet(path)
-        return typed, typed.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("unparsable_fields"))
+        none = F.lit(0).cast("bigint").alias("unparsable_fields")
+        return typed.observe(unparsable, none) if unparsable else typed, spark.range(1).select(none)
     if fmt != "csv":
         raise ValueError(f"unsupported staging format: {fmt}")
     text_schema = ", ".join(f"`{f.name}` string" for f in STAGING_SCHEMA.fields)
@@ -53,9 +59,9 @@ def load_staging(spark: SparkSession, path: str, fmt: str = "parquet") -> tuple[
         casts.append(typed_col.alias(f.name))
         bad.append((F.coalesce(src != "", F.lit(False)) & typed_col.isNull()).cast("int"))
     counted = raw.select(*casts, sum(bad[1:], bad[0]).alias("_bad"))
-    lines = counted.drop("_bad")
-    errors = counted.agg(F.coalesce(F.sum("_bad"), F.lit(0)).cast("bigint").alias("unparsable_fields"))
-    return lines, errors
+    total = F.coalesce(F.sum("_bad"), F.lit(0)).cast("bigint").alias("unparsable_fields")
+    lines = counted.observe(unparsable, total) if unparsable else counted
+    return lines.drop("_bad"), counted.agg(total)
 
 
 # DuckDB statement of the expected staged rows, over a view ``invoice_lines``.

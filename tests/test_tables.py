@@ -8,6 +8,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from custflow.schemas import STAGING_SCHEMA
@@ -97,6 +98,23 @@ def test_unparsable_fields_are_counted(spark):
     assert errors.first()[0] == 2
 
 
+@pytest.mark.parametrize("fields, count", [([("many", "soon"), ("1", None), ("", "2024-05-01")], 2), ([], 0)])
+def test_unparsable_fields_are_counted_while_the_lines_are_stored(spark, fields, count):
+    """Lines made up for the test: two fields that are no number and no time, and a file without lines."""
+    path = os.path.join(tempfile.mkdtemp(prefix="custflow-staged-"), "csv")
+    rows = [("1", "A", "x", quantity, at, "2.5", "7", "", "2024-05-01 09:30:00") for quantity, at in fields]
+    text = spark.createDataFrame(rows, ", ".join(f"`{f.name}` string" for f in STAGING_SCHEMA.fields))
+    text.coalesce(1).write.option("header", True).csv(path)
+    unparsable = Observation()
+    lines, errors = load_staging(spark, path, "csv", unparsable)
+    stored = tables.replace_table(lines, "staged", DB)
+    assert unparsable.get == {"unparsable_fields": count} == errors.first().asDict()
+    assert stored.schema.simpleString() == STAGING_SCHEMA.simpleString() and stored.count() == len(rows)
+    unparsable = Observation()
+    again, _ = load_staging(spark, tables.location_of(spark, f"{DB}.staged"), "parquet", unparsable)
+    assert again.count() == len(rows) and unparsable.get == {"unparsable_fields": 0}
+
+
 def test_csv_export_keeps_files_small(spark, tmp_path, monkeypatch):
     """One task with many rows writes several files, which several tasks can read."""
     monkeypatch.setattr(tables, "_CSV_FILE_ROWS", 2)
